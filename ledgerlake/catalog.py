@@ -59,6 +59,21 @@ def save_managed_table(df: DataFrame, name: str, file_format: str = "parquet",
     df.write.format(file_format).mode(mode).saveAsTable(name)
 
 
+def save_parquet_table(df: DataFrame, name: str, location: str, mode: str = "overwrite") -> None:
+    """Save ``df`` as a plain Parquet table named ``name`` whose files live at ``location``.
+
+    The files go to a folder the caller chooses (on a cluster, shared
+    storage) rather than the session's default warehouse folder.
+    """
+    df.write.format("parquet").mode(mode).option("path", location).saveAsTable(name)
+
+
+def work_schema(spark: SparkSession, name: str, location: str) -> str:
+    """``CREATE SCHEMA IF NOT EXISTS name LOCATION location``; returns ``name``."""
+    create_schema(spark, name, location=location, if_not_exists=True)
+    return name
+
+
 def create_external_table(spark: SparkSession, name: str, location: str,
                           file_format: str = "parquet") -> None:
     """Name existing files in place; the table takes the files' schema."""

@@ -60,7 +60,7 @@ def load_order_warehouse(spark: SparkSession, headers: DataFrame, location: str,
     Both outputs come from one pass: the shaped rows are written once,
     partitioned by whether they fit, and each side is read from its folder.
     """
-    catalog.create_schema(spark, WAREHOUSE_SCHEMA, if_not_exists=True)
+    catalog.work_schema(spark, WAREHOUSE_SCHEMA, workspace(spark, WAREHOUSE_SCHEMA))
     catalog.drop_table(spark, WAREHOUSE_TABLE)
     catalog.create_external_typed(spark, WAREHOUSE_TABLE, WAREHOUSE_COLUMNS, location)
     staged = rounded_order_totals(headers)
@@ -275,8 +275,12 @@ def catalog_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_products_parquet_table(spark: SparkSession, data_dir: str,
                                 name: str = "products_parquet") -> DataFrame:
-    """Save products as a plain Parquet table named in the current schema; read it back by name."""
-    catalog.save_managed_table(read_table(spark, data_dir, "products"), name, file_format="parquet")
+    """Save products as a plain Parquet table named in the current schema; read it back by name.
+
+    The table's files go to a fresh folder under the shared work folder.
+    """
+    location = f"{workspace(spark, 'products_parquet')}/{name}"
+    catalog.save_parquet_table(read_table(spark, data_dir, "products"), name, location)
     return spark.table(name)
 
 
