@@ -428,7 +428,8 @@ class VersionedTable:
             current = self._resolved(snap).select(*key, F.struct(*newer_by).alias("_stored"))
             flagged = source.join(current, key, "left")
             is_match = F.col("_stored").isNotNull()
-            keep = ~is_match | (F.struct(*newer_by) > F.col("_stored"))
+            stored_unordered = F.col(f"_stored.{newer_by[0]}").isNull()
+            keep = ~is_match | stored_unordered | (F.struct(*newer_by) > F.col("_stored"))
             flagged = flagged.where(keep)
         else:
             target_keys = (self._scan(snap.schema, snap.data).select(*key).distinct()

@@ -366,6 +366,14 @@ GROUP BY ALL
 """
 
 
+#: The deduplicated lines as a stream writes them: first arrival kept as ``ingested_at``.
+ORDER_LINES_STREAM_DEDUP_SQL = f"""
+SELECT {", ".join(LINE_IDENTITY)}, MIN(ingested_at) AS ingested_at
+FROM order_lines
+GROUP BY ALL
+"""
+
+
 def order_totals_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers built from lines, each delivered line counted once.
 
