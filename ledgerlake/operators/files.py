@@ -61,6 +61,39 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[FileEnt
     return out
 
 
+def list_tree(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[str, int]]:
+    """(path, size) of every visible file under ``root``, listed by a Spark job.
+
+    The listing runs in parallel on the executors when there are many
+    folders; only the paths and sizes (never file contents) reach the
+    driver.
+    """
+    if not exists(spark, root):
+        return []
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if suffix:
+        reader = reader.option("pathGlobFilter", f"*{suffix}")
+    return [(r.path, int(r.length)) for r in reader.load(root).select("path", "length").collect()]
+
+
+def content_size(spark: SparkSession, path: str) -> int:
+    """Total bytes of all files under ``path``, from one summary call."""
+    if not exists(spark, path):
+        return 0
+    return int(_fs(spark, path).getContentSummary(_path(spark, path)).getLength())
+
+
+#: Characters Spark escapes (as %XX) in partition folder names.
+_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder name Spark gives partition ``column=value``."""
+    def escape(text: str) -> str:
+        return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in text)
+    return f"{escape(column)}={escape(value)}"
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs = _fs(spark, path)
     stream = fs.create(_path(spark, path), overwrite)

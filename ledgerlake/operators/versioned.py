@@ -112,6 +112,8 @@ class Snapshot:
     key: list[str] | None
     data: list[str]
     patches: list[str]
+    #: Files (name, size) of batches whose commit recorded them, by batch path.
+    recorded: dict[str, list] = field(default_factory=dict)
 
 
 @dataclass
@@ -181,7 +183,7 @@ class VersionedTable:
             raise VersionError(f"version {version} does not exist (latest is {commits[-1].version})")
         if version < self.oldest_readable_version():
             raise VersionError(f"version {version} was removed by vacuum")
-        live: dict[str, str] = {}
+        live: dict[str, dict] = {}
         commit = commits[0]
         for record in commits:
             if record.version > version:
@@ -190,11 +192,12 @@ class VersionedTable:
             for path in record.remove:
                 live.pop(path, None)
             for added in record.add:
-                live[added["path"]] = added["kind"]
+                live[added["path"]] = added
         return Snapshot(commit=commit, schema=T.StructType.fromJson(json.loads(commit.schema)),
                         key=commit.key,
-                        data=[p for p, k in live.items() if k == "data"],
-                        patches=[p for p, k in live.items() if k == "patch"])
+                        data=[p for p, a in live.items() if a["kind"] == "data"],
+                        patches=[p for p, a in live.items() if a["kind"] == "patch"],
+                        recorded={p: a["files"] for p, a in live.items() if "files" in a})
 
     @property
     def schema(self) -> T.StructType:
@@ -253,12 +256,51 @@ class VersionedTable:
         ])
         return self.spark.createDataFrame(rows, schema).orderBy(F.desc("version"))
 
-    def data_files(self, version: int | None = None) -> list[files.FileEntry]:
-        """Parquet files of the live batches of a version."""
-        snap = self.snapshot(version)
-        out: list[files.FileEntry] = []
+    def data_files(self, version: int | None = None) -> list[tuple[str, int]]:
+        """(path, size) of the Parquet files of the live batches of a version.
+
+        Sizes recorded in the commit are used as they are; other batches are
+        listed.
+        """
+        return self._live_files(self.snapshot(version))
+
+    def _live_bytes(self, snap: Snapshot) -> int:
+        """Bytes of a snapshot's batches, one summary call per written batch folder.
+
+        A batch written in one job (several versions' folders) is measured
+        once, as a whole, when all of its folders are live.
+        """
+        live = snap.data + snap.patches
+        groups: dict[str, list[str]] = {}
+        for path in live:
+            groups.setdefault("/".join(path.split("/")[:2]), []).append(path)
+        added: dict[str, int] = {}
+        for commit in self.commits():
+            for a in commit.add:
+                root = "/".join(a["path"].split("/")[:2])
+                added[root] = added.get(root, 0) + 1
+        total = 0
+        for root, paths in groups.items():
+            targets = [root] if len(paths) == added.get(root, 0) else paths
+            total += sum(files.content_size(self.spark, f"{self.root}/{t}") for t in targets)
+        return total
+
+    def _live_files(self, snap: Snapshot) -> list[tuple[str, int]]:
+        out: list[tuple[str, int]] = []
+        unrecorded = []
         for path in snap.data + snap.patches:
-            out.extend(files.list_files(self.spark, f"{self.root}/{path}", ".parquet"))
+            if path in snap.recorded:
+                out.extend((f"{self.root}/{path}/{name}", size) for name, size in snap.recorded[path])
+            else:
+                unrecorded.append(path)
+        if len(unrecorded) > 8:
+            listed = files.list_tree(self.spark, f"{self.root}/{DATA_DIR}", ".parquet")
+            prefixes = tuple(f"{self.root}/{p}/" for p in unrecorded)
+            out.extend((p, n) for p, n in listed if p.startswith(prefixes))
+        else:
+            for path in unrecorded:
+                out.extend((e.path, e.size)
+                           for e in files.list_files(self.spark, f"{self.root}/{path}", ".parquet"))
         return out
 
     # ------------------------------------------------------------ writing batches
@@ -464,8 +506,7 @@ class VersionedTable:
         snap = self.snapshot()
         version = snap.commit.version + 1
         live = snap.data + snap.patches
-        total_bytes = sum(e.size for p in live
-                          for e in files.list_files(self.spark, f"{self.root}/{p}", ".parquet"))
+        total_bytes = self._live_bytes(snap)
         n_files = max(1, -(-total_bytes // target_file_bytes))
         rows = self._resolved(snap).withColumn(SEQ, F.lit(version).cast("bigint"))
         name, observed = self.write_batch(rows.repartition(n_files), version, snap.schema)

@@ -5,7 +5,6 @@ compaction, and a file inventory of a partitioned table."""
 from __future__ import annotations
 
 import datetime as dt
-import urllib.parse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,8 +91,10 @@ def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
     version0 = snap.commit.version + 1
     copies = [f"_slice{i}" for i in range(len(by))]
     keyed = df.withColumns({k: F.col(c).cast("string") for c, k in zip(by, copies)})
-    # One row per slice: version metadata, numbered on the driver.
-    slices = sorted(tuple(r) for r in keyed.select(*copies).distinct().collect())
+    # One row per slice with its row count: version metadata, numbered on the driver.
+    counted = sorted((tuple(r[:-1]), r[-1]) for r in keyed.groupBy(*copies).count().collect())
+    slices = [values for values, _ in counted]
+    counts = dict(counted)
     numbering = spark.createDataFrame(
         [(*values, version0 + i) for i, values in enumerate(slices)],
         ", ".join(f"{k} string" for k in copies) + f", {SEQ} bigint")
@@ -101,55 +102,34 @@ def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
         *[F.col(f.name).cast(f.dataType) for f in snap.schema.fields], SEQ, *copies)
     # One task per slice, so each slice is one small file, as separate appends would leave.
     name, _ = table.write_batch(staged.repartition(*copies), version0, snap.schema, partition_by=copies)
-    leaves = dict(_leaf_folders(spark, f"{table.root}/{name}", len(copies)))
-    written = spark.read.schema(staged.schema).parquet(f"{table.root}/{name}")
-    counts = {tuple(r[:-1]): r[-1] for r in written.groupBy(*copies).count().collect()}
     commits, rows_after = [], snap.commit.rows_after or 0
     start = to_micros(committed_at) if committed_at is not None else max(
         snap.commit.committed_at + 1, int(dt.datetime.now(dt.timezone.utc).timestamp() * 1e6))
     for i, values in enumerate(slices):
-        rows_after += counts.get(values, 0)
-        relative = leaves[values][len(table.root) + 1:]
+        rows_after += counts[values]
+        relative = "/".join([name] + [files.partition_folder(k, v) for k, v in zip(copies, values)])
         commits.append(Commit(version=version0 + i, committed_at=start + i, operation="WRITE",
                               schema=snap.schema.json(), key=snap.key,
                               parameters={"mode": "Append", **dict(zip(by, values))},
-                              add=[{"path": relative, "kind": "data"}], rows_after=rows_after))
+                              add=[{"path": relative, "kind": "data", "batch": name}],
+                              rows_after=rows_after))
     table.publish(commits)
     return commits
 
 
-def _leaf_folders(spark: SparkSession, root: str, depth: int) -> list[tuple[tuple[str, ...], str]]:
-    """(partition values, folder) of every leaf folder ``depth`` levels under ``root``."""
-    level = [((), root)]
-    for _ in range(depth):
-        deeper = []
-        for values, path in level:
-            for entry in files.list_dir(spark, path):
-                leaf = entry.path.rstrip("/").rsplit("/", 1)[-1]
-                if entry.is_dir and "=" in leaf:
-                    deeper.append((values + (urllib.parse.unquote(leaf.split("=", 1)[1]),), entry.path))
-        level = deeper
-    return level
-
-
-def compacted_sales_table(spark: SparkSession, data_dir: str,
-                          target_file_bytes: int = 128 * 1024 * 1024) -> tuple[VersionedTable, int, int]:
-    """Sales lines appended one (source_file, order_date) at a time, then compacted.
-
-    Returns the table and its data-file counts before and after compaction.
-    """
+def sales_table_of_small_appends(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """Sales lines appended one (source_file, order_date) at a time, one version each."""
     lines = read_table(spark, data_dir, "order_lines")
     table = VersionedTable.create(spark, workspace(spark, "sales_appends"), schema=lines.schema)
     append_in_slices(table, lines, ["source_file", "order_date"])
-    before = len(table.data_files())
-    table.compact(target_file_bytes)
-    after = len(table.data_files())
-    return table, before, after
+    return table
 
 
-def order_lines_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines_compaction(spark: SparkSession, data_dir: str,
+                           target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """The sales table after many small appends and one compaction: same rows, fewer files."""
-    table, _, _ = compacted_sales_table(spark, data_dir)
+    table = sales_table_of_small_appends(spark, data_dir)
+    table.compact(target_file_bytes)
     return table.read()
 
 

@@ -36,7 +36,10 @@ def test_price_update_history_and_unknown_version(spark, sf_dir):
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark, small_dir, matches_sql):
-    table, before, after = tj.compacted_sales_table(spark, small_dir)
+    table = tj.sales_table_of_small_appends(spark, small_dir)
+    before = len(table.data_files())
+    table.compact()
+    after = len(table.data_files())
     assert after < before
     matches_sql(table.read(), tj.ORDER_LINES_COMPACTION_SQL, small_dir)
     # The small appends stay readable until vacuumed.
