@@ -2,8 +2,9 @@ import pytest
 
 from ledgerlake.plans import catalog_reports as cr
 from ledgerlake.plans import sales_reports as sr
+from ledgerlake.plans import sql_reports as sq
 
-ORDERED = {"revenue_by_year", "revenue_by_year_label", "lines_per_year", "line_share_by_year",
+ORDERED = {"revenue_by_year", "revenue_by_year_sql", "revenue_by_year_label", "lines_per_year", "line_share_by_year",
            "revenue_chart_series", "monthly_revenue", "top_items_by_revenue", "first_products_by_id"}
 
 CASES = [
@@ -31,6 +32,10 @@ CASES = [
     (cr.product_price_list, cr.PRODUCT_PRICE_LIST_SQL),
     (cr.first_products_by_id, cr.FIRST_PRODUCTS_BY_ID_SQL),
     (cr.order_headers_by_year, cr.ORDER_HEADERS_BY_YEAR_SQL),
+    (sq.revenue_by_year_sql, sq.REVENUE_BY_YEAR_SQL_SQL),
+    (sq.bike_products_sql, sq.BIKE_PRODUCTS_SQL_SQL),
+    (sq.quantity_sum_per_item, sq.QUANTITY_SUM_PER_ITEM_SQL),
+    (sq.lines_and_customers_sql, sq.LINES_AND_CUSTOMERS_SQL_SQL),
 ]
 
 
@@ -44,3 +49,41 @@ def test_odd_rows(spark, data_root, matches_sql, query, sql):
     """The copy of the tables with nulls, repeats and repeated keys."""
     odd = f"{data_root}/odd"
     matches_sql(query(spark, odd), sql, odd, ordered=query.__name__ in ORDERED)
+
+
+def test_approx_distinct_within_five_percent(spark, sf_dir):
+    from conftest import duckdb_rows
+
+    got = {r.order_year: (r.approx_customers, r.line_count)
+           for r in sr.approx_distinct_customers_by_year(spark, sf_dir).collect()}
+    want = {r[0]: (r[1], r[2]) for r in duckdb_rows(sr.APPROX_DISTINCT_CUSTOMERS_BY_YEAR_SQL, sf_dir)}
+    assert got.keys() == want.keys()
+    for year, (approx, lines) in got.items():
+        exact, exact_lines = want[year]
+        assert abs(approx - exact) <= 0.05 * exact and lines == exact_lines
+
+
+def test_quantiles_are_input_values_with_bounded_rank(spark, sf_dir):
+    import bisect
+
+    values = sorted(float(r[0]) for r in spark.read.parquet(f"{sf_dir}/order_headers.parquet")
+                    .where("order_total IS NOT NULL").select("order_total").collect())
+    row = cr.approx_order_total_quantiles(spark, sf_dir).first()
+    n = len(values)
+    assert row.n_values == n
+    for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+        assert value in values
+        low, high = bisect.bisect_left(values, value), bisect.bisect_right(values, value)
+        assert low - 0.01 * n <= q * n <= high + 0.01 * n
+
+
+def test_filters_reach_the_scan(spark, sf_dir):
+    plan = sr.item_buyers(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(item), EqualTo(item,Ridge-410 Blue, 48)]" in plan
+    assert "ReadSchema: struct<customer_name:string,email:string,item:string>" in plan
+    assert "Python" not in plan
+
+
+def test_catalog_join_is_broadcast_after_preaggregation(spark, sf_dir):
+    plan = sr.revenue_by_year_and_category(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
