@@ -46,6 +46,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators import files
 from ledgerlake.operators.changes import SchemaMismatch, conform_to_schema
+from ledgerlake.operators.relational import broadcast_if_small
 
 SEQ = "_seq"
 KIND = "kind"
@@ -218,14 +219,24 @@ class VersionedTable:
             df = df.withColumn("_file", F.col("_metadata.file_path"))
         return df
 
-    def _resolved(self, snap: Snapshot, with_file: bool = False) -> DataFrame:
-        """Rows of a snapshot with patches applied; keeps ``_seq`` (and ``_file``)."""
+    def _resolved(self, snap: Snapshot, with_file: bool = False,
+                  only_keys: DataFrame | None = None) -> DataFrame:
+        """Rows of a snapshot with patches applied; keeps ``_seq`` (and ``_file``).
+
+        With ``only_keys`` (a frame of key values), data and patches are first
+        cut down to those keys by a semi join, so resolving a few keys does
+        not aggregate the patches of the whole table.
+        """
         data = self._scan(snap.schema, snap.data, with_file)
+        key = snap.key or []
+        if only_keys is not None and key:
+            data = data.join(only_keys, key, "left_semi")
         if not snap.patches:
             return data
-        key = snap.key or []
         others = [f.name for f in snap.schema.fields if f.name not in key]
         patches = self._scan(snap.schema, snap.patches)
+        if only_keys is not None and key:
+            patches = patches.join(only_keys, key, "left_semi")
         latest = patches.groupBy(*key).agg(
             F.max_by(F.struct(*others, SEQ), F.col(SEQ)).alias("_patch"))
         joined = data.join(latest, key, "left")
@@ -238,6 +249,11 @@ class VersionedTable:
         names = [f.name for f in snap.schema.fields] + [SEQ] + (["_file"] if with_file else [])
         return joined.select(*columns).select(*names)
 
+    def keys(self, snap: Snapshot | None = None) -> DataFrame:
+        """The key column(s) of every row: a scan of the data batches only."""
+        snap = snap or self.snapshot()
+        return self._scan(snap.schema, snap.data).select(*(snap.key or []))
+
     def read(self, version: int | None = None, timestamp=None) -> DataFrame:
         """The table as of ``version`` or ``timestamp`` (default: latest)."""
         snap = self.snapshot(version, timestamp)
@@ -466,15 +482,23 @@ class VersionedTable:
                       .where(F.col("count") > 1).limit(1).count())
         if duplicated:
             raise ValueError("several source rows match one key; deduplicate the source first")
+        if snap.key and list(snap.key) != list(key):
+            raise ValueError(f"table is keyed by {snap.key}, merge asked for {key}")
+        # Source keys are unique, so they can filter the table before any shuffle
+        # (broadcast when the source is small, as a micro-batch or change batch is).
+        source_keys = broadcast_if_small(source.select(*key).where(_all_not_null(key)))
         if newer_by:
-            current = self._resolved(snap).select(*key, F.struct(*newer_by).alias("_stored"))
+            keyed = Snapshot(snap.commit, snap.schema, key, snap.data, snap.patches, snap.recorded)
+            current = (self._resolved(keyed, only_keys=source_keys)
+                       .select(*key, F.struct(*newer_by).alias("_stored")))
             flagged = source.join(current, key, "left")
             is_match = F.col("_stored").isNotNull()
             stored_unordered = F.col(f"_stored.{newer_by[0]}").isNull()
             keep = ~is_match | stored_unordered | (F.struct(*newer_by) > F.col("_stored"))
             flagged = flagged.where(keep)
         else:
-            target_keys = (self._scan(snap.schema, snap.data).select(*key).distinct()
+            target_keys = (self._scan(snap.schema, snap.data).select(*key)
+                           .join(source_keys, key, "left_semi").distinct()
                            .withColumn("_stored", F.lit(True)))
             flagged = source.join(target_keys, key, "left")
             is_match = F.col("_stored").isNotNull()
@@ -490,8 +514,6 @@ class VersionedTable:
                 counts[kind] = self.spark.read.parquet(f"{self.root}/{path}").count()
                 add.append({"path": path, "kind": kind})
         key_for_patches = snap.key or key
-        if snap.key and list(snap.key) != list(key):
-            raise ValueError(f"table is keyed by {snap.key}, merge asked for {key}")
         rows_after = (snap.commit.rows_after or 0) + counts["data"]
         commit = self._commit("MERGE", snap.schema, key_for_patches, add, [], rows_after,
                               committed_at, parameters)

@@ -74,7 +74,8 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
                .groupBy("version", "id")
                .agg(F.max_by(F.struct("name", "age"), F.col("change_id")).alias("_row"))
                .select("version", "id", "_row.name", "_row.age"))
-    existing = (table.read().select("id").where(F.col("id").isNotNull()).distinct()
+    # Keys never change by a merge, so the data batches' key column is the table's key set.
+    existing = (table.keys(snap).where(F.col("id").isNotNull()).distinct()
                 .withColumn("_in_table", F.lit(True)))
     first_seen = F.min("version").over(Window.partitionBy("id"))
     classified = (applied.withColumn("_first", first_seen)
