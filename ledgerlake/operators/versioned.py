@@ -65,7 +65,7 @@ class VersionError(ValueError):
 
 
 def to_micros(value) -> int:
-    """Epoch microseconds from a datetime (naive means UTC), a date string or micros."""
+    """Epoch microseconds from a datetime (naive means UTC), an ISO string or micros."""
     if value is None:
         raise ValueError("no time given")
     if isinstance(value, int):
@@ -81,7 +81,8 @@ def to_micros(value) -> int:
 
 
 def from_micros(micros: int) -> dt.datetime:
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    """An aware UTC datetime, so Spark stores the same instant whatever the local time zone."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 @dataclass

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators.changes import SchemaMismatch, latest_per_key, values_frame
 from ledgerlake.operators.relational import broadcast_if_small
-from ledgerlake.operators.versioned import KIND, SEQ, Commit, VersionedTable, to_micros
+from ledgerlake.operators.versioned import KIND, SEQ, Commit, VersionedTable
 from ledgerlake.session import workspace
 from ledgerlake.sources.tables import read_table
 
@@ -103,12 +103,13 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
           for c in ["batch_id", "batch_time", "version", "source_rows", "null_ids", "applied",
                     "updated", "inserted", "rows_after"]])
     # One row per batch: this is version metadata, collected to publish the commits.
-    rows = outcome.orderBy("version").collect()
+    collected = outcome.withColumn("_commit_us", F.unix_micros("batch_time")).orderBy("version").collect()
+    rows = [tuple(r)[:-1] for r in collected]
     commits = []
-    for r in rows:
+    for r in collected:
         add = [{"path": f"{name}/version={r.version}/{KIND}={kind}", "kind": kind}
                for kind, n in (("data", r.inserted), ("patch", r.updated)) if n]
-        commits.append(Commit(version=r.version, committed_at=to_micros(r.batch_time),
+        commits.append(Commit(version=r.version, committed_at=r._commit_us,
                               operation="MERGE", schema=snap.schema.json(), key=KEY,
                               parameters={"batch_id": str(r.batch_id)}, add=add,
                               rows_after=r.rows_after))
@@ -316,12 +317,12 @@ def readable_after_vacuum(table: VersionedTable) -> DataFrame:
     return table.readable_versions()
 
 
-def _default_now(changes: DataFrame) -> dt.datetime:
-    last = changes.agg(F.max("batch_time")).first()[0]
-    return last + dt.timedelta(hours=24)
+def _default_now(changes: DataFrame) -> int:
+    """The last batch time plus 24 hours, as epoch microseconds."""
+    return changes.agg(F.unix_micros(F.max("batch_time"))).first()[0] + 24 * 3_600_000_000
 
 
-def vacuum_retention(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
+def vacuum_retention(spark: SparkSession, data_dir: str, now: dt.datetime | int | None = None,
                      retention_hours: float = 168) -> DataFrame:
     """Vacuum the upsert job's table against an injected clock; which versions stay readable."""
     table, _ = run_upsert_job(spark, data_dir)
@@ -343,7 +344,7 @@ FROM n
 """
 
 
-def vacuum_short_retention(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
+def vacuum_short_retention(spark: SparkSession, data_dir: str, now: dt.datetime | int | None = None,
                            retention_hours: float = 24) -> DataFrame:
     """A 24-hour vacuum: refused with the safety check, applied when it is switched off."""
     table, _ = run_upsert_job(spark, data_dir)
