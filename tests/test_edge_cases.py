@@ -245,3 +245,15 @@ def test_named_versioned_table_follows_writes(spark, tmp_path):
     from ledgerlake.operators import files
 
     assert not files.exists(spark, root)
+
+
+def test_text_discount_matches_ids_exactly(spark):
+    from ledgerlake.plans.ingest_jobs import discount_text_prices
+
+    # Made-up catalog rows, all text as read from a CSV without a schema.
+    rows = [(" 771 ", "2401.8400"), ("770.6", "10.00"), ("771.0", "n/a"), ("abc", "5"), (None, "1.5"),
+            ("771", None)]
+    df = spark.createDataFrame(rows, "ProductID string, ListPrice string")
+    out = [tuple(r) for r in discount_text_prices(df, 771, "0.9").collect()]
+    assert float(out[0][1]) == 2161.656 and out[1][1] == "10.00"
+    assert out[2][1] == "n/a" and out[3][1] == "5" and out[4][1] == "1.5" and out[5][1] is None
