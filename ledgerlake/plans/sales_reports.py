@@ -13,6 +13,8 @@ their own names) stating what it returns; tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,14 +91,19 @@ def value_counts(df: DataFrame, column: str, count_name: str = "count",
     """Frequency and share of each non-NULL value of ``column``, most frequent first.
 
     The data behind a pie chart. The total is taken over the aggregated rows
-    (one per distinct value), never over the raw rows, so the final window
-    sees only as many rows as there are values.
+    (one per distinct value), never over the raw rows.
     """
     counts = (df.where(F.col(column).isNotNull())
               .groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias(count_name)))
-    total = F.sum(count_name).over(Window.partitionBy())
-    return (counts.withColumn(share_name, (F.col(count_name) / total).cast("double"))
-            .orderBy(F.desc(count_name), F.asc(column)))
+    # The total is a scalar subquery over the counts, run as its own small
+    # job; no single task ever holds all the values.
+    view = f"_value_counts_{uuid.uuid4().hex}"
+    counts.createOrReplaceTempView(view)
+    shares = df.sparkSession.sql(
+        f"SELECT `{column}`, `{count_name}`, "
+        f"CAST(`{count_name}` / (SELECT SUM(`{count_name}`) FROM `{view}`) AS DOUBLE) AS `{share_name}` "
+        f"FROM `{view}`")
+    return shares.orderBy(F.desc(count_name), F.asc(column))
 
 
 def line_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,11 +384,12 @@ GROUP BY ALL
 def order_totals_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers built from lines, each delivered line counted once.
 
-    Both groupings are keyed by ``order_number`` (the second) or a superset
-    of it (the first), so one hash shuffle on ``order_number`` serves both.
-    Orders have at most a handful of lines, so no key is hot.
+    Two aggregations, each partial before its shuffle: copies collapse per
+    line identity (spread by all ten columns, so even an order with a huge
+    number of lines is split across tasks), then lines add up per order
+    (one partial row per order per task).
     """
-    lines = sales_lines(spark, data_dir).repartition("order_number")
+    lines = sales_lines(spark, data_dir)
     unique_lines = lines.groupBy(*LINE_IDENTITY).agg(F.lit(1).alias("_one"))
     return unique_lines.groupBy("order_number").agg(
         F.min("order_date").alias("order_date"),

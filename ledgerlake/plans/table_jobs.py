@@ -79,7 +79,7 @@ SELECT * FROM order_lines WHERE ingested_at >= TIMESTAMPTZ '2020-01-01 00:00:00+
 
 
 def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
-                     committed_at=None) -> list[Commit]:
+                     committed_at=None, rows_per_task: int = 2_000_000) -> list[Commit]:
     """Append ``df`` as one version per distinct value of ``by``, written in one job.
 
     Each slice lands in its own folder (``partitionBy``) and gets its own
@@ -95,13 +95,16 @@ def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
     counted = sorted((tuple(r[:-1]), r[-1]) for r in keyed.groupBy(*copies).count().collect())
     slices = [values for values, _ in counted]
     counts = dict(counted)
+    # Each slice is written by ceil(rows / rows_per_task) tasks: small slices by one
+    # task (one file, as a separate append would leave), a hot slice by several.
     numbering = spark.createDataFrame(
-        [(*values, version0 + i) for i, values in enumerate(slices)],
-        ", ".join(f"{k} string" for k in copies) + f", {SEQ} bigint")
-    staged = keyed.join(F.broadcast(numbering), copies).select(
-        *[F.col(f.name).cast(f.dataType) for f in snap.schema.fields], SEQ, *copies)
-    # One task per slice, so each slice is one small file, as separate appends would leave.
-    name, _ = table.write_batch(staged.repartition(*copies), version0, snap.schema, partition_by=copies)
+        [(*values, version0 + i, -(-counts[values] // rows_per_task)) for i, values in enumerate(slices)],
+        ", ".join(f"{k} string" for k in copies) + f", {SEQ} bigint, _salts bigint")
+    staged = keyed.join(F.broadcast(numbering), copies)
+    salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in snap.schema.fields]), F.col("_salts"))
+    staged = (staged.withColumn("_salt", salt).repartition(*copies, "_salt")
+              .select(*[F.col(f.name).cast(f.dataType) for f in snap.schema.fields], SEQ, *copies))
+    name, _ = table.write_batch(staged, version0, snap.schema, partition_by=copies)
     commits, rows_after = [], snap.commit.rows_after or 0
     start = to_micros(committed_at) if committed_at is not None else max(
         snap.commit.committed_at + 1, int(dt.datetime.now(dt.timezone.utc).timestamp() * 1e6))
