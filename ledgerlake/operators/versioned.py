@@ -53,6 +53,9 @@ KIND = "kind"
 HISTORY_DIR = "_history"
 DATA_DIR = "data"
 RETENTION_FILE = "_retention.json"
+CHECKPOINT_DIR = "_checkpoints"
+#: A log checkpoint is written every this many versions.
+CHECKPOINT_INTERVAL = 100
 #: Retention below this many hours is refused unless the caller overrides the check.
 SAFE_RETENTION_HOURS = 168
 
@@ -116,6 +119,8 @@ class Snapshot:
     patches: list[str]
     #: Files (name, size) of batches whose commit recorded them, by batch path.
     recorded: dict[str, list] = field(default_factory=dict)
+    #: Every live batch with its add record, by path.
+    live: dict[str, dict] = field(default_factory=dict)
 
 
 @dataclass
@@ -140,27 +145,41 @@ class VersionedTable:
         return f"{self.root}/{HISTORY_DIR}"
 
     def exists(self) -> bool:
-        return any(e.path.endswith((".json", ".jsonl")) and "/_retention" not in e.path
-                   for e in files.list_dir(self.spark, self.history_dir))
+        return bool(self._history_files())
 
-    def commits(self) -> list[Commit]:
-        """Every commit record, in version order."""
-        records: list[Commit] = []
+    def _history_files(self) -> list[tuple[int, int, str]]:
+        """(first version, last version, path) of every commit file, from the names only."""
+        out = []
         for entry in files.list_dir(self.spark, self.history_dir):
             name = entry.path.rsplit("/", 1)[-1]
-            if name.startswith(("_", ".")) or not name.endswith((".json", ".jsonl")):
+            if name.startswith(("_", ".")):
                 continue
-            for line in files.read_text(self.spark, entry.path).splitlines():
-                if line.strip():
-                    records.append(Commit.from_json(line))
-        records.sort(key=lambda c: c.version)
-        return records
+            if name.endswith(".jsonl"):
+                first, last = name[:-len(".jsonl")].split("-")
+                out.append((int(first), int(last), entry.path))
+            elif name.endswith(".json"):
+                version = int(name[:-len(".json")])
+                out.append((version, version, entry.path))
+        return sorted(out)
+
+    def _read_commits(self, paths: list[str]) -> list[Commit]:
+        records = [Commit.from_json(line) for path in paths
+                   for line in files.read_text(self.spark, path).splitlines() if line.strip()]
+        return sorted(records, key=lambda c: c.version)
+
+    def commits(self) -> list[Commit]:
+        """Every commit record, in version order."""
+        return self._read_commits([path for _, _, path in self._history_files()])
 
     def latest_version(self) -> int:
-        commits = self.commits()
-        if not commits:
+        history = self._history_files()
+        if not history:
             raise VersionError(f"no table at {self.root}")
-        return commits[-1].version
+        return history[-1][1]
+
+    def _latest_commit(self) -> Commit | None:
+        history = self._history_files()
+        return self._read_commits([history[-1][2]])[-1] if history else None
 
     def oldest_readable_version(self) -> int:
         path = f"{self.history_dir}/{RETENTION_FILE}"
@@ -168,28 +187,60 @@ class VersionedTable:
             return 0
         return int(json.loads(files.read_text(self.spark, path))["oldest_readable_version"])
 
+    def _checkpoint_before(self, version: int) -> dict | None:
+        """The latest log checkpoint at or before ``version``: its commit and live batches."""
+        versions = []
+        for entry in files.list_dir(self.spark, f"{self.history_dir}/{CHECKPOINT_DIR}"):
+            name = entry.path.rsplit("/", 1)[-1]
+            if name.endswith(".json") and not name.startswith("."):
+                versions.append(int(name[:-len(".json")]))
+        eligible = [v for v in versions if v <= version]
+        if not eligible:
+            return None
+        path = f"{self.history_dir}/{CHECKPOINT_DIR}/{max(eligible):020d}.json"
+        return json.loads(files.read_text(self.spark, path))
+
+    def _write_checkpoint(self, version: int) -> None:
+        """Record the live batches of ``version`` so later reads replay only newer commits."""
+        snap = self.snapshot(version)
+        folder = f"{self.history_dir}/{CHECKPOINT_DIR}"
+        files.mkdirs(self.spark, folder)
+        staging = f"{folder}/.{version:020d}.{uuid.uuid4().hex}.tmp"
+        body = {"version": version, "commit": json.loads(snap.commit.to_json()), "live": snap.live}
+        files.write_text(self.spark, staging, json.dumps(body))
+        if not files.rename(self.spark, staging, f"{folder}/{version:020d}.json"):
+            files.delete(self.spark, staging, recursive=False)
+
     def snapshot(self, version: int | None = None, timestamp=None) -> Snapshot:
-        """Live batches at ``version``, or at the last commit at or before ``timestamp``."""
-        commits = self.commits()
-        if not commits:
+        """Live batches at ``version``, or at the last commit at or before ``timestamp``.
+
+        Replays commit records from the latest log checkpoint at or before
+        the version, so the work does not grow with the table's whole history.
+        """
+        history = self._history_files()
+        if not history:
             raise VersionError(f"no table at {self.root}")
+        latest = history[-1][1]
         if timestamp is not None:
             at = to_micros(timestamp)
-            eligible = [c for c in commits if c.committed_at <= at]
+            eligible = [c for c in self.commits() if c.committed_at <= at]
             if not eligible:
                 raise VersionError(f"{from_micros(at)} is before the first commit of {self.root}")
             version = eligible[-1].version
         if version is None:
-            version = commits[-1].version
-        if version < 0 or version > commits[-1].version:
-            raise VersionError(f"version {version} does not exist (latest is {commits[-1].version})")
+            version = latest
+        if version < 0 or version > latest:
+            raise VersionError(f"version {version} does not exist (latest is {latest})")
         if version < self.oldest_readable_version():
             raise VersionError(f"version {version} was removed by vacuum")
-        live: dict[str, dict] = {}
-        commit = commits[0]
-        for record in commits:
-            if record.version > version:
-                break
+        checkpoint = self._checkpoint_before(version)
+        start = checkpoint["version"] if checkpoint else -1
+        live: dict[str, dict] = dict(checkpoint["live"]) if checkpoint else {}
+        commit = Commit(**checkpoint["commit"]) if checkpoint else None
+        tail = self._read_commits([path for first, last, path in history if last > start and first <= version])
+        for record in tail:
+            if record.version <= start or record.version > version:
+                continue
             commit = record
             for path in record.remove:
                 live.pop(path, None)
@@ -199,7 +250,8 @@ class VersionedTable:
                         key=commit.key,
                         data=[p for p, a in live.items() if a["kind"] == "data"],
                         patches=[p for p, a in live.items() if a["kind"] == "patch"],
-                        recorded={p: a["files"] for p, a in live.items() if "files" in a})
+                        recorded={p: a["files"] for p, a in live.items() if "files" in a},
+                        live=live)
 
     @property
     def schema(self) -> T.StructType:
@@ -361,11 +413,12 @@ class VersionedTable:
         if not files.rename(self.spark, staging, f"{self.history_dir}/{name}"):
             files.delete(self.spark, staging, recursive=False)
             raise VersionError(f"version {first} of {self.root} was committed by another writer")
+        if last // CHECKPOINT_INTERVAL > max(first - 1, 0) // CHECKPOINT_INTERVAL:
+            self._write_checkpoint(last)
 
     def _commit(self, operation: str, schema: T.StructType, key, add, remove, rows_after,
                 committed_at=None, parameters=None) -> Commit:
-        commits = self.commits()
-        previous = commits[-1] if commits else None
+        previous = self._latest_commit()
         version = previous.version + 1 if previous else 0
         commit = Commit(version=version, committed_at=self._next_time(committed_at, previous),
                         operation=operation, schema=schema.json(), key=key,
@@ -375,8 +428,8 @@ class VersionedTable:
         return commit
 
     def next_version(self) -> int:
-        commits = self.commits()
-        return commits[-1].version + 1 if commits else 0
+        history = self._history_files()
+        return history[-1][1] + 1 if history else 0
 
     # ------------------------------------------------------------ operations
 

@@ -257,3 +257,23 @@ def test_text_discount_matches_ids_exactly(spark):
     out = [tuple(r) for r in discount_text_prices(df, 771, "0.9").collect()]
     assert float(out[0][1]) == 2161.656 and out[1][1] == "10.00"
     assert out[2][1] == "n/a" and out[3][1] == "5" and out[4][1] == "1.5" and out[5][1] is None
+
+
+def test_log_checkpoints_give_the_same_versions(spark, tmp_path):
+    from ledgerlake.operators import versioned
+    from ledgerlake.plans.table_jobs import append_in_slices
+
+    # Made-up rows: slice k holds k rows, so version k adds k rows.
+    rows = [(k * 1000 + i, f"p{k}", k) for k in range(1, 151) for i in range(k)]
+    df = spark.createDataFrame(rows, PEOPLE)
+    table = VersionedTable.create(spark, str(tmp_path / "t"), schema=PEOPLE)
+    append_in_slices(table, df.where("age <= 120"), ["age"])
+    append_in_slices(table, df.where("age > 120"), ["age"])
+    checkpoints = sorted(e.path.rsplit("/", 1)[-1] for e in
+                         versioned.files.list_dir(spark, f"{table.root}/_history/{versioned.CHECKPOINT_DIR}"))
+    # The first publish crosses version 100, the second (121 to 150) crosses nothing.
+    assert checkpoints == [f"{120:020d}.json"]
+    # Slices are numbered in text order of the age, so compare against the recorded sizes.
+    for commit in table.commits()[::37] + [table.commits()[-1]]:
+        assert table.read(version=commit.version).count() == commit.rows_after
+    assert table.read().count() == len(rows)
