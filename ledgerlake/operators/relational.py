@@ -5,7 +5,7 @@ Each helper returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Largest estimated size, in bytes, of a side we broadcast explicitly. The
@@ -29,12 +29,6 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return F.broadcast(df) if estimated_size_bytes(df) <= limit_bytes else df
 
 
-def exact_equals(column: str | Column, value) -> Column:
-    """Predicate ``column == value`` compared exactly; NULL never matches."""
-    column = F.col(column) if isinstance(column, str) else column
-    return column == F.lit(value)
-
-
 def count_rows_and_distinct(df: DataFrame, columns: list[str], total_name: str,
                             distinct_name: str) -> DataFrame:
     """One row: number of rows, and number of distinct ``columns`` tuples.
@@ -48,8 +42,3 @@ def count_rows_and_distinct(df: DataFrame, columns: list[str], total_name: str,
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(total_name),
         F.count(F.lit(1)).cast("bigint").alias(distinct_name),
     )
-
-
-def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
-    """The first ``k`` rows by ``order``: a per-task top-k, then one merge of k rows each."""
-    return df.orderBy(*order).limit(k)

@@ -17,7 +17,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.operators.changes import SchemaMismatch, latest_per_key, values_frame
 from ledgerlake.operators.relational import broadcast_if_small
@@ -313,10 +312,6 @@ SELECT id, name, CASE WHEN name = 'Ana Silva' THEN 26 ELSE age END AS age FROM p
 """
 
 
-def readable_after_vacuum(table: VersionedTable) -> DataFrame:
-    return table.readable_versions()
-
-
 def _default_now(changes: DataFrame) -> int:
     """The last batch time plus 24 hours, as epoch microseconds."""
     return changes.agg(F.unix_micros(F.max("batch_time"))).first()[0] + 24 * 3_600_000_000
@@ -377,13 +372,6 @@ SELECT 'override', CAST(version AS BIGINT), (next_at IS NULL OR next_at > (SELEC
 """
 
 
-def create_people_versioned_empty(spark: SparkSession, root: str) -> VersionedTable:
-    """An empty people table: version 0 is its creation and holds no rows."""
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
-                           T.StructField("age", T.IntegerType())])
-    return VersionedTable.create(spark, root, schema=schema)
-
-
 _VERSIONS_SQL = """
 WITH b AS (
   SELECT batch_id, batch_time, ROW_NUMBER() OVER (ORDER BY batch_time, batch_id) AS v
