@@ -23,6 +23,8 @@ from ledgerlake.operators.versioned import SEQ, VersionedTable
 
 ROOT_PROPERTY = "ledgerlake.root"
 KIND_PROPERTY = "ledgerlake.kind"
+#: Roots of managed versioned tables created by this process; a drop deletes only these.
+_CREATED_ROOTS: set[str] = set()
 
 
 def quote_name(name: str) -> str:
@@ -142,7 +144,8 @@ def drop_table(spark: SparkSession, name: str) -> None:
     """``DROP TABLE IF EXISTS``; managed files go, external files stay.
 
     A versioned table's view is dropped; a managed one's folder is removed
-    with it, since the catalog owns it.
+    with it when this process created the table, and otherwise left in
+    place for its owner to remove.
     """
     if not spark.catalog.tableExists(name):
         return
@@ -150,8 +153,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
     if table.tableType == "VIEW":
         props = _properties(spark, name)
         spark.sql(f"DROP VIEW IF EXISTS {quote_name(name)}")
-        if props.get(KIND_PROPERTY) == "MANAGED" and props.get(ROOT_PROPERTY):
-            files.delete(spark, props[ROOT_PROPERTY])
+        root = props.get(ROOT_PROPERTY)
+        if props.get(KIND_PROPERTY) == "MANAGED" and root in _CREATED_ROOTS:
+            files.delete(spark, root)
+            _CREATED_ROOTS.discard(root)
         return
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
 
@@ -243,6 +248,8 @@ def create_versioned_table(spark: SparkSession, name: str, schema: T.StructType
     else:
         kind = "EXTERNAL"
     table = VersionedTable.create(spark, location, data=data, schema=schema, key=key)
+    if kind == "MANAGED":
+        _CREATED_ROOTS.add(table.root)
     named = NamedVersionedTable(spark, name, table, kind)
     named.refresh()
     return named

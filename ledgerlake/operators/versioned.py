@@ -14,8 +14,8 @@ the records up to ``v``; only this metadata passes through the driver.
 
 Writes never touch existing files. A write lands its batch first and then
 publishes the commit record with an atomic rename, so a failed or rejected
-write leaves no version behind (at most an unreferenced batch, which vacuum
-removes once it is older than the retention window).
+write leaves no version behind (at most an unreferenced batch folder, which
+vacuum does not touch).
 
 Merges are merge-on-read. Source rows whose key is new become ordinary data
 batches; rows whose key already exists become *patch* batches. Reading a
@@ -596,9 +596,9 @@ class VersionedTable:
 
         A version stays readable if it is the latest or if the next version
         was committed after ``now - retention``. Older versions become
-        unreadable. Batches referenced by a readable version are kept;
-        unreferenced batches are deleted only when older than the cutoff, so
-        a write in progress is never removed. Returns the batch folders that
+        unreadable. Batches referenced by a readable version are kept; of the
+        rest, only batches added by this table's commits are deleted, so a
+        write in progress is never removed. Returns the batch folders that
         are (or, with ``dry_run``, would be) deleted. Retention under
         ``SAFE_RETENTION_HOURS`` is refused unless ``check_retention`` is False.
         """
@@ -619,13 +619,10 @@ class VersionedTable:
         for commit in commits:
             if commit.version > oldest:
                 keep.update(a["path"] for a in commit.add)
+        # Only batches that this table's own commits added are candidates; a folder no
+        # commit names (say, from a write that failed before committing) is left alone.
         referenced = {a["path"] for c in commits for a in c.add}
         doomed = sorted(p for p in referenced - keep if files.exists(self.spark, f"{self.root}/{p}"))
-        for entry in files.list_dir(self.spark, f"{self.root}/{DATA_DIR}"):
-            batch = f"{DATA_DIR}/{entry.path.rstrip('/').rsplit('/', 1)[-1]}"
-            is_known = any(p == batch or p.startswith(batch + "/") for p in referenced)
-            if not is_known and entry.modified_ms * 1000 < cutoff:
-                doomed.append(batch)
         if not dry_run:
             files.write_text(self.spark, f"{self.history_dir}/{RETENTION_FILE}",
                              json.dumps({"oldest_readable_version": oldest}), overwrite=True)

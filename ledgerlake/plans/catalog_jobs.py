@@ -64,7 +64,7 @@ def load_order_warehouse(spark: SparkSession, headers: DataFrame, location: str,
     catalog.drop_table(spark, WAREHOUSE_TABLE)
     catalog.create_external_typed(spark, WAREHOUSE_TABLE, WAREHOUSE_COLUMNS, location)
     staged = rounded_order_totals(headers)
-    staged.write.mode("overwrite").partitionBy("fits").parquet(quarantine)
+    staged.write.mode("errorifexists").partitionBy("fits").parquet(quarantine)
     loaded_path, rejected_path = f"{quarantine}/fits=true", f"{quarantine}/fits=false"
     if files.exists(spark, loaded_path):
         loaded = spark.read.parquet(loaded_path).select(
@@ -73,7 +73,7 @@ def load_order_warehouse(spark: SparkSession, headers: DataFrame, location: str,
     if files.exists(spark, rejected_path):
         spark.read.parquet(rejected_path).select(
             "orderid", "orderdate", "customerid", F.col("_rounded").alias("rounded_total")
-        ).write.mode("overwrite").parquet(f"{quarantine}/rejected")
+        ).write.mode("errorifexists").parquet(f"{quarantine}/rejected")
     return spark.table(WAREHOUSE_TABLE)
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.changes import SchemaMismatch, latest_per_key, values_frame
-from ledgerlake.operators.relational import broadcast_if_small
 from ledgerlake.operators.versioned import KIND, SEQ, Commit, VersionedTable
 from ledgerlake.session import workspace
 from ledgerlake.sources.tables import read_table
@@ -66,8 +65,12 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
     spark = table.spark
     snap = table.snapshot()
     base_version = snap.commit.version
-    batches = numbered_batches(changes).withColumn("version", F.col("version") + base_version)
-    numbered = changes.join(broadcast_if_small(batches), BATCH_ORDER)
+    # One row per batch, i.e. per new version: version metadata, so it is collected and
+    # broadcast with a size bound of one small row per version.
+    batch_rows = (numbered_batches(changes).withColumn("version", F.col("version") + base_version)
+                  .collect())
+    batches = spark.createDataFrame(batch_rows, "batch_time timestamp, batch_id bigint, version bigint")
+    numbered = changes.join(F.broadcast(batches), BATCH_ORDER)
 
     applied = (numbered.where(F.col("id").isNotNull())
                .groupBy("version", "id")
