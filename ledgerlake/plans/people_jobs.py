@@ -25,8 +25,8 @@ from ledgerlake.sources.tables import read_table
 
 KEY = ["id"]
 PEOPLE_COLUMNS = ["id", "name", "age"]
-#: Commit time given to version 0, the initial load of ``people``.
-INITIAL_COMMIT_TIME = dt.datetime(2019, 1, 1)
+#: Commit time given to version 0, the initial load of ``people`` (UTC).
+INITIAL_COMMIT_TIME = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 #: Order in which change batches are applied, and changes within a batch.
 BATCH_ORDER = ["batch_time", "batch_id"]
 
@@ -200,7 +200,7 @@ def people_as_of_version(spark: SparkSession, data_dir: str, version: int = 3) -
 
 
 def people_as_of_time(spark: SparkSession, data_dir: str,
-                      ts: dt.datetime = dt.datetime(2020, 6, 30)) -> DataFrame:
+                      ts: dt.datetime = dt.datetime(2020, 6, 30, tzinfo=dt.timezone.utc)) -> DataFrame:
     """The people table as of the last version committed at or before ``ts`` (UTC)."""
     table, _ = run_upsert_job(spark, data_dir)
     return table.read(timestamp=ts)

@@ -58,8 +58,9 @@ PRODUCTS_VERSION_ZERO_SQL = "SELECT * FROM products"
 
 # ------------------------------------------------------------------ appends
 
-APPEND_SLICE_BEFORE = dt.datetime(2020, 7, 1)
-APPEND_SLICE_FROM = dt.datetime(2020, 1, 1)
+#: Ingest-time bounds of the two overlapping slices, in UTC.
+APPEND_SLICE_BEFORE = dt.datetime(2020, 7, 1, tzinfo=dt.timezone.utc)
+APPEND_SLICE_FROM = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def dataset_append_slices(spark: SparkSession, data_dir: str) -> DataFrame:
