@@ -121,6 +121,8 @@ class Snapshot:
     recorded: dict[str, list] = field(default_factory=dict)
     #: Every live batch with its add record, by path.
     live: dict[str, dict] = field(default_factory=dict)
+    #: Batches holding rows of several versions: the highest ``_seq`` this version sees.
+    upto: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -251,7 +253,8 @@ class VersionedTable:
                         data=[p for p, a in live.items() if a["kind"] == "data"],
                         patches=[p for p, a in live.items() if a["kind"] == "patch"],
                         recorded={p: a["files"] for p, a in live.items() if "files" in a},
-                        live=live)
+                        live=live,
+                        upto={p: a["upto"] for p, a in live.items() if "upto" in a})
 
     @property
     def schema(self) -> T.StructType:
@@ -262,15 +265,29 @@ class VersionedTable:
     def _stored_schema(self, schema: T.StructType) -> T.StructType:
         return T.StructType(list(schema.fields) + [T.StructField(SEQ, T.LongType())])
 
-    def _scan(self, schema: T.StructType, paths: list[str], with_file: bool = False) -> DataFrame:
+    def _scan(self, schema: T.StructType, paths: list[str], with_file: bool = False,
+              upto: dict[str, int] | None = None) -> DataFrame:
+        """Rows of the batches at ``paths``; a batch listed in ``upto`` gives only rows with
+        ``_seq`` at most its bound (one batch can hold the rows of many versions)."""
         stored = self._stored_schema(schema)
         if not paths:
             df = self.spark.createDataFrame([], stored)
             return df.withColumn("_file", F.lit(None).cast("string")) if with_file else df
-        df = self.spark.read.schema(stored).parquet(*[f"{self.root}/{p}" for p in paths])
-        if with_file:
-            df = df.withColumn("_file", F.col("_metadata.file_path"))
-        return df
+        groups: dict[int | None, list[str]] = {}
+        for path in paths:
+            groups.setdefault((upto or {}).get(path), []).append(path)
+        frames = []
+        for bound, group in groups.items():
+            df = self.spark.read.schema(stored).parquet(*[f"{self.root}/{p}" for p in group])
+            if bound is not None:
+                df = df.where(F.col(SEQ) <= F.lit(bound))
+            if with_file:
+                df = df.withColumn("_file", F.col("_metadata.file_path"))
+            frames.append(df)
+        result = frames[0]
+        for frame in frames[1:]:
+            result = result.unionByName(frame)
+        return result
 
     def _resolved(self, snap: Snapshot, with_file: bool = False,
                   only_keys: DataFrame | None = None) -> DataFrame:
@@ -280,14 +297,14 @@ class VersionedTable:
         cut down to those keys by a semi join, so resolving a few keys does
         not aggregate the patches of the whole table.
         """
-        data = self._scan(snap.schema, snap.data, with_file)
+        data = self._scan(snap.schema, snap.data, with_file, snap.upto)
         key = snap.key or []
         if only_keys is not None and key:
             data = data.join(only_keys, key, "left_semi")
         if not snap.patches:
             return data
         others = [f.name for f in snap.schema.fields if f.name not in key]
-        patches = self._scan(snap.schema, snap.patches)
+        patches = self._scan(snap.schema, snap.patches, upto=snap.upto)
         if only_keys is not None and key:
             patches = patches.join(only_keys, key, "left_semi")
         latest = patches.groupBy(*key).agg(
@@ -305,7 +322,7 @@ class VersionedTable:
     def keys(self, snap: Snapshot | None = None) -> DataFrame:
         """The key column(s) of every row: a scan of the data batches only."""
         snap = snap or self.snapshot()
-        return self._scan(snap.schema, snap.data).select(*(snap.key or []))
+        return self._scan(snap.schema, snap.data, upto=snap.upto).select(*(snap.key or []))
 
     def read(self, version: int | None = None, timestamp=None) -> DataFrame:
         """The table as of ``version`` or ``timestamp`` (default: latest)."""
@@ -542,7 +559,8 @@ class VersionedTable:
         # (broadcast when the source is small, as a micro-batch or change batch is).
         source_keys = broadcast_if_small(source.select(*key).where(_all_not_null(key)))
         if newer_by:
-            keyed = Snapshot(snap.commit, snap.schema, key, snap.data, snap.patches, snap.recorded)
+            keyed = Snapshot(snap.commit, snap.schema, key, snap.data, snap.patches, snap.recorded,
+                             snap.live, snap.upto)
             current = (self._resolved(keyed, only_keys=source_keys)
                        .select(*key, F.struct(*newer_by).alias("_stored")))
             flagged = source.join(current, key, "left")
@@ -551,7 +569,7 @@ class VersionedTable:
             keep = ~is_match | stored_unordered | (F.struct(*newer_by) > F.col("_stored"))
             flagged = flagged.where(keep)
         else:
-            target_keys = (self._scan(snap.schema, snap.data).select(*key)
+            target_keys = (self._scan(snap.schema, snap.data, upto=snap.upto).select(*key)
                            .join(source_keys, key, "left_semi").distinct()
                            .withColumn("_stored", F.lit(True)))
             flagged = source.join(target_keys, key, "left")

@@ -5,8 +5,9 @@ batches, history and time travel.
 on ``id`` and one new version, applied in (batch_time, batch_id) order. The
 upsert job classifies every change in one distributed pass - a change
 updates when its id is in ``people`` or appeared in an earlier batch, else
-it inserts - and writes all batches' rows in a single job, one folder per
-version; then it publishes one commit record per batch. The cost is one
+it inserts - and writes all batches' rows in a single job, sorted by
+version; then it publishes one commit record per batch, each reading the
+written rows up to its own version. The cost is one
 pass over the changes and one key scan of ``people``, not one table rewrite
 per batch.
 """
@@ -18,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import files
 from ledgerlake.operators.changes import SchemaMismatch, latest_per_key, values_frame
 from ledgerlake.operators.versioned import KIND, SEQ, Commit, VersionedTable
 from ledgerlake.session import workspace
@@ -85,11 +87,14 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
                   .withColumn(KIND, F.when(F.col("_in_table") | (F.col("version") > F.col("_first")),
                                            F.lit("patch")).otherwise(F.lit("data")))
                   .withColumn(SEQ, F.col("version")))
-    name, _ = table.write_batch(classified, base_version + 1, snap.schema,
-                                partition_by=["version", KIND])
+    # All batches' rows go to one written batch, split only by kind and sorted by
+    # version within each file; each version reads it up to its own version, so the
+    # file count follows the data size, not the number of versions.
+    name, _ = table.write_batch(classified.sortWithinPartitions(KIND, SEQ), base_version + 1, snap.schema,
+                                partition_by=[KIND])
 
     written = spark.read.parquet(f"{table.root}/{name}")
-    counts = (written.groupBy("version").agg(
+    counts = (written.groupBy(F.col(SEQ).alias("version")).agg(
         F.count(F.when(F.col(KIND) == "data", 1)).alias("inserted"),
         F.count(F.when(F.col(KIND) == "patch", 1)).alias("updated")))
     raw = numbered.groupBy("batch_id", "batch_time", "version").agg(
@@ -108,9 +113,9 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
     collected = outcome.withColumn("_commit_us", F.unix_micros("batch_time")).orderBy("version").collect()
     rows = [tuple(r)[:-1] for r in collected]
     commits = []
+    kinds = [kind for kind in ("data", "patch") if files.exists(spark, f"{table.root}/{name}/{KIND}={kind}")]
     for r in collected:
-        add = [{"path": f"{name}/version={r.version}/{KIND}={kind}", "kind": kind}
-               for kind, n in (("data", r.inserted), ("patch", r.updated)) if n]
+        add = [{"path": f"{name}/{KIND}={kind}", "kind": kind, "upto": r.version} for kind in kinds]
         commits.append(Commit(version=r.version, committed_at=r._commit_us,
                               operation="MERGE", schema=snap.schema.json(), key=KEY,
                               parameters={"batch_id": str(r.batch_id)}, add=add,
