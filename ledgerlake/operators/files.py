@@ -7,6 +7,8 @@ table rows are always read and written by Spark tasks.
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -94,6 +96,28 @@ def partition_folder(column: str, value: str) -> str:
     return f"{escape(column)}={escape(value)}"
 
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextlib.contextmanager
+def listing_parallelism(spark: SparkSession, n_paths: int) -> Iterator[None]:
+    """List many folders with about one task per core instead of one per folder.
+
+    Spark lists more than a few paths with a job of up to 10,000 tasks, one
+    per path; for thousands of small folders the task overhead dominates.
+    Applies only while a frame over ``n_paths`` paths is created, and only
+    when the session has not chosen a value itself.
+    """
+    if n_paths <= 32 or spark.conf.get(_LISTING_PARALLELISM, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_PARALLELISM, str(max(8, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_PARALLELISM)
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs = _fs(spark, path)
     stream = fs.create(_path(spark, path), overwrite)

@@ -278,7 +278,8 @@ class VersionedTable:
             groups.setdefault((upto or {}).get(path), []).append(path)
         frames = []
         for bound, group in groups.items():
-            df = self.spark.read.schema(stored).parquet(*[f"{self.root}/{p}" for p in group])
+            with files.listing_parallelism(self.spark, len(group)):
+                df = self.spark.read.schema(stored).parquet(*[f"{self.root}/{p}" for p in group])
             if bound is not None:
                 df = df.where(F.col(SEQ) <= F.lit(bound))
             if with_file:

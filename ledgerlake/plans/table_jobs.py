@@ -103,7 +103,11 @@ def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
         ", ".join(f"{k} string" for k in copies) + f", {SEQ} bigint, _salts bigint")
     staged = keyed.join(F.broadcast(numbering), copies)
     salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in snap.schema.fields]), F.col("_salts"))
-    staged = (staged.withColumn("_salt", salt).repartition(*copies, "_salt")
+    # An explicit partition count: adaptive execution would otherwise coalesce a small
+    # shuffle into one task that writes every slice's folder in turn.
+    tasks = max(1, min(sum(-(-n // rows_per_task) for n in counts.values()),
+                       4 * spark.sparkContext.defaultParallelism))
+    staged = (staged.withColumn("_salt", salt).repartition(tasks, *copies, "_salt")
               .select(*[F.col(f.name).cast(f.dataType) for f in snap.schema.fields], SEQ, *copies))
     name, _ = table.write_batch(staged, version0, snap.schema, partition_by=copies)
     commits, rows_after = [], snap.commit.rows_after or 0
