@@ -163,11 +163,16 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 # ------------------------------------------------------------------ named versioned tables
 
-def _scan_sql(paths: list[str], schema: T.StructType) -> str:
+def _scan_sql(table: VersionedTable, paths: list[str], schema: T.StructType,
+              upto: dict[str, int]) -> str:
     columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
                         for f in schema.fields)
-    return " UNION ALL ".join(
-        f"SELECT {columns}, CAST(`{SEQ}` AS BIGINT) AS `{SEQ}` FROM parquet.`{p}`" for p in paths)
+    parts = []
+    for p in paths:
+        bound = f" WHERE `{SEQ}` <= {int(upto[p])}" if p in upto else ""
+        parts.append(f"SELECT {columns}, CAST(`{SEQ}` AS BIGINT) AS `{SEQ}` "
+                     f"FROM parquet.`{table.root}/{p}`{bound}")
+    return " UNION ALL ".join(parts)
 
 
 def snapshot_sql(table: VersionedTable) -> str:
@@ -177,12 +182,12 @@ def snapshot_sql(table: VersionedTable) -> str:
     if not snap.data:
         return "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                                      for f in snap.schema.fields) + " WHERE false"
-    data = _scan_sql([f"{table.root}/{p}" for p in snap.data], snap.schema)
+    data = _scan_sql(table, snap.data, snap.schema, snap.upto)
     if not snap.patches:
         return f"SELECT {', '.join(f'`{n}`' for n in names)} FROM ({data})"
     key = snap.key or []
     others = [n for n in names if n not in key]
-    patches = _scan_sql([f"{table.root}/{p}" for p in snap.patches], snap.schema)
+    patches = _scan_sql(table, snap.patches, snap.schema, snap.upto)
     struct = ", ".join(f"`{n}`" for n in others + [SEQ])
     latest = (f"SELECT {', '.join(f'`{k}`' for k in key)}, max_by(struct({struct}), `{SEQ}`) AS p "
               f"FROM ({patches}) GROUP BY {', '.join(f'`{k}`' for k in key)}")

@@ -277,3 +277,24 @@ def test_log_checkpoints_give_the_same_versions(spark, tmp_path):
     for commit in table.commits()[::37] + [table.commits()[-1]]:
         assert table.read(version=commit.version).count() == commit.rows_after
     assert table.read().count() == len(rows)
+
+
+def test_named_table_over_a_batch_shared_by_versions(spark, tmp_path):
+    from ledgerlake.plans.people_jobs import apply_change_batches
+
+    schema = f"shared_{uuid.uuid4().hex[:6]}"
+    catalog.create_schema(spark, schema, location=str(tmp_path / "db"))
+    # Made-up people and two change batches; both batches land in one written batch.
+    base = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], PEOPLE)
+    changes = spark.createDataFrame(
+        [(10, 1, dt.datetime(2020, 1, 1), 2, "B", 20), (11, 1, dt.datetime(2020, 1, 1), 3, "c", 30),
+         (12, 2, dt.datetime(2020, 1, 2), 3, "C", None)],
+        "change_id long, batch_id long, batch_time timestamp, id long, name string, age int")
+    named = catalog.create_versioned_table(spark, f"{schema}.people", data=base, key=["id"])
+    apply_change_batches(named.table, changes)
+    named.refresh()
+    want = sorted(tuple(r) for r in named.table.read().collect())
+    assert want == [(1, "a", 1), (2, "B", 20), (3, "C", None)]
+    assert sorted(tuple(r) for r in spark.table(f"{schema}.people").collect()) == want
+    assert sorted(tuple(r) for r in named.table.read(version=1).collect()) == [(1, "a", 1), (2, "B", 20),
+                                                                               (3, "c", 30)]
