@@ -123,6 +123,29 @@ ORDER BY line_count DESC, order_year
 """
 
 
+def orders_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per order year and their share of all orders, most orders first.
+
+    An order is counted in every year in which it has lines. Orders are
+    first reduced to one row per (year, order) by a partial aggregate, so
+    the shuffle carries no repeated lines.
+    """
+    orders = (sales_lines(spark, data_dir)
+              .select(F.year("order_date").alias("order_year"), "order_number").distinct())
+    counted = value_counts(orders.select("order_year"), "order_year", "order_count", "share")
+    return counted
+
+
+ORDERS_PER_YEAR_SQL = """
+WITH c AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS order_year, COUNT(DISTINCT order_number) AS n
+  FROM order_lines GROUP BY 1)
+SELECT order_year, CAST(n AS BIGINT) AS order_count, CAST(n AS DOUBLE) / SUM(n) OVER () AS share
+FROM c
+ORDER BY order_count DESC, order_year
+"""
+
+
 def chart_series(df: DataFrame, label: str, value, max_points: int) -> DataFrame:
     """Ordered, bounded ``(label, value)`` series for a chart.
 

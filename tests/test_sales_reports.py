@@ -4,7 +4,7 @@ from ledgerlake.plans import catalog_reports as cr
 from ledgerlake.plans import sales_reports as sr
 from ledgerlake.plans import sql_reports as sq
 
-ORDERED = {"revenue_by_year", "revenue_by_year_sql", "revenue_by_year_label", "lines_per_year", "line_share_by_year",
+ORDERED = {"revenue_by_year", "revenue_by_year_sql", "orders_per_year", "revenue_by_year_label", "lines_per_year", "line_share_by_year",
            "revenue_chart_series", "monthly_revenue", "top_items_by_revenue", "first_products_by_id"}
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     (sq.bike_products_sql, sq.BIKE_PRODUCTS_SQL_SQL),
     (sq.quantity_sum_per_item, sq.QUANTITY_SUM_PER_ITEM_SQL),
     (sq.lines_and_customers_sql, sq.LINES_AND_CUSTOMERS_SQL_SQL),
+    (sr.orders_per_year, sr.ORDERS_PER_YEAR_SQL),
 ]
 
 
