@@ -510,21 +510,21 @@ class VersionedTable:
         """Set columns where ``condition`` holds; a NULL condition leaves the row alone.
 
         Every assignment is evaluated on the old row and cast back to the
-        column's type. Only the batches holding a matching row are rewritten;
-        the rest are carried forward unchanged.
+        column's type. Only the files holding a matching row are rewritten:
+        the other files of their batches stay live as they are, and batches
+        without a match are untouched.
         """
         condition = F.expr(condition) if isinstance(condition, str) else condition
         snap = self.snapshot()
         version = snap.commit.version + 1
         resolved = self._resolved(snap, with_file=True)
-        touched_files = [r[0] for r in resolved.where(condition).select("_file").distinct().collect()]
-        touched = sorted({p for p in snap.data
-                          if any(f.startswith(f"{self.root}/{p}/") or f.startswith(f"{self.root}/{p}")
-                                 for f in touched_files)})
+        # One row per touched file: a list bounded by the number of files, not rows.
+        touched_files = {r[0] for r in resolved.where(condition).select("_file").distinct().collect()}
+        touched = [p for p in snap.data
+                   if any(f == f"{self.root}/{p}" or f.startswith(f"{self.root}/{p}/") for f in touched_files)]
         add: list[dict] = []
         if touched:
-            hit = resolved.where(F.col("_file").rlike("^(" + "|".join(
-                _regex_quote(f"{self.root}/{p}/") for p in touched) + ")"))
+            hit = resolved.where(F.col("_file").isin(sorted(touched_files)))
             matches = F.coalesce(condition, F.lit(False))
             out = [F.when(matches, (F.expr(assignments[f.name]) if isinstance(assignments[f.name], str)
                                     else assignments[f.name]).cast(f.dataType))
@@ -534,9 +534,25 @@ class VersionedTable:
             rewritten = hit.select(*out, F.lit(version).cast("bigint").alias(SEQ))
             name, _ = self.write_batch(rewritten, version, snap.schema)
             add = [{"path": name, "kind": "data"}]
+            for path in touched:
+                # Files of a touched batch without a match stay live, each as its own entry.
+                for file_path in self._batch_files(snap, path):
+                    if file_path not in touched_files:
+                        entry = {"path": file_path[len(self.root) + 1:], "kind": "data"}
+                        if path in snap.upto:
+                            entry["upto"] = snap.upto[path]
+                        add.append(entry)
         return self._commit("UPDATE", snap.schema, snap.key, add, touched, snap.commit.rows_after,
                             committed_at, {"predicate": str(condition), **(parameters or {})})
 
+    def _batch_files(self, snap: Snapshot, path: str) -> list[str]:
+        """Full paths of the Parquet files of one live batch (a folder or a single file)."""
+        if path in snap.recorded:
+            return [f"{self.root}/{path}/{name}" for name, _ in snap.recorded[path]]
+        if path.endswith(".parquet"):
+            return [f"{self.root}/{path}"]
+        return [e.path for e in files.list_files(self.spark, f"{self.root}/{path}", ".parquet")]
+
     def merge(self, source: DataFrame, key: list[str], committed_at=None, parameters=None,
               newer_by: list[str] | None = None) -> MergeResult:
         """Upsert ``source`` by ``key``: matched rows take the source values, others are inserted.
@@ -641,7 +657,11 @@ class VersionedTable:
         # Only batches that this table's own commits added are candidates; a folder no
         # commit names (say, from a write that failed before committing) is left alone.
         referenced = {a["path"] for c in commits for a in c.add}
-        doomed = sorted(p for p in referenced - keep if files.exists(self.spark, f"{self.root}/{p}"))
+        # A path is deleted only if no kept path lies inside it or contains it
+        # (an update can keep single files of a batch folder it no longer lists).
+        doomed = sorted(p for p in referenced - keep
+                        if not any(k == p or k.startswith(p + "/") or p.startswith(k + "/") for k in keep)
+                        and files.exists(self.spark, f"{self.root}/{p}"))
         if not dry_run:
             files.write_text(self.spark, f"{self.history_dir}/{RETENTION_FILE}",
                              json.dumps({"oldest_readable_version": oldest}), overwrite=True)
@@ -661,9 +681,3 @@ def _all_not_null(columns: list[str]) -> Column:
     for c in columns:
         condition = condition & F.col(c).isNotNull()
     return condition
-
-
-def _regex_quote(text: str) -> str:
-    import re
-
-    return re.escape(text)

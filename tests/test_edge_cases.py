@@ -298,3 +298,24 @@ def test_named_table_over_a_batch_shared_by_versions(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.table(f"{schema}.people").collect()) == want
     assert sorted(tuple(r) for r in named.table.read(version=1).collect()) == [(1, "a", 1), (2, "B", 20),
                                                                                (3, "c", 30)]
+
+
+def test_update_rewrites_only_files_with_a_match(spark, tmp_path):
+    # Made-up rows spread over four files of one batch.
+    rows = [(i, f"n{i}", i % 50) for i in range(400)]
+    table = VersionedTable.create(spark, str(tmp_path / "t"),
+                                  spark.createDataFrame(rows, PEOPLE).repartition(4, "id"),
+                                  committed_at=dt.datetime(2020, 1, 1))
+    before = {p for p, _ in table.data_files()}
+    assert len(before) == 4
+    target = table.read().where("age = 7").select("id").first()[0]
+    table.update(F.col("id") == F.lit(target), {"age": F.lit(99)}, committed_at=dt.datetime(2020, 1, 2))
+    after = {p for p, _ in table.data_files()}
+    assert len(before & after) == 3 and len(after) == 4
+    got = {r.id: r.age for r in table.read().collect()}
+    assert got[target] == 99 and sum(1 for v in got.values() if v == 99) == 1 and len(got) == 400
+    assert table.read(version=0).where("age = 99").count() == 0
+    table.vacuum(168, now=dt.datetime(2020, 2, 1))
+    assert {r.id: r.age for r in table.read().collect()} == got
+    with pytest.raises(VersionError):
+        table.read(version=0)
