@@ -319,3 +319,14 @@ def test_update_rewrites_only_files_with_a_match(spark, tmp_path):
     assert {r.id: r.age for r in table.read().collect()} == got
     with pytest.raises(VersionError):
         table.read(version=0)
+
+
+def test_line_numbering_never_shuffles_the_lines(spark, tmp_path):
+    path = tmp_path / "f.txt"
+    path.write_text("a\nb\nc\n")
+    plan = read_lines(spark, str(path))._jdf.queryExecution().executedPlan().toString()
+    # Every hash exchange feeds the small per-split table, which is broadcast; the lines never move.
+    assert "BroadcastHashJoin" in plan
+    broadcast_at = plan.index("BroadcastExchange")
+    shuffles = [i for i in range(len(plan)) if plan.startswith("Exchange hashpartitioning", i)]
+    assert shuffles and all(i > broadcast_at for i in shuffles)

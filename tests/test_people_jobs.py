@@ -68,3 +68,10 @@ def test_replayed_batch_changes_nothing(spark, sf_dir):
     assert result.inserted == 0
     after = table.read()
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_time_travel_pushes_the_version_bound_into_the_scan(spark, small_dir):
+    table, _ = pj.run_upsert_job(spark, small_dir)
+    plan = table.read(version=2)._jdf.queryExecution().executedPlan().toString()
+    assert "(_seq" in plan and "<= 2)" in plan
+    assert "Python" not in plan
