@@ -1,0 +1,2 @@
+"""DataFrame operators: relational helpers, row changes, the versioned table
+store, and file-system calls for table metadata."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the ingest, upsert and report jobs."""
