@@ -31,6 +31,8 @@ PEOPLE_COLUMNS = ["id", "name", "age"]
 INITIAL_COMMIT_TIME = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 #: Order in which change batches are applied, and changes within a batch.
 BATCH_ORDER = ["batch_time", "batch_id"]
+#: Folder, under a table's root, for change rows that cannot be applied.
+QUARANTINE_DIR = "_quarantine"
 
 
 def create_people_table(spark: SparkSession, data_dir: str, root: str | None = None) -> VersionedTable:
@@ -59,8 +61,9 @@ def batch_source(changes: DataFrame) -> DataFrame:
 def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """Merge every change batch into ``table`` in commit order, one version per batch.
 
-    Rows with a NULL id are quarantined (not applied); within a batch the
-    largest change_id per id wins. Returns one row per batch with its counts:
+    Rows with a NULL id are quarantined (written under the table's
+    ``_quarantine`` folder, not applied); within a batch the largest
+    change_id per id wins. Returns one row per batch with its counts:
     batch_id, batch_time, version, source_rows, null_ids, applied, updated,
     inserted, rows_after.
     """
@@ -73,6 +76,10 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
                   .collect())
     batches = spark.createDataFrame(batch_rows, "batch_time timestamp, batch_id bigint, version bigint")
     numbered = changes.join(F.broadcast(batches), BATCH_ORDER)
+    # Change rows without an id cannot be merged: they go to a quarantine folder
+    # beside the table's data, with the version they arrived in.
+    (numbered.where(F.col("id").isNull())
+     .write.mode("errorifexists").parquet(f"{table.root}/{QUARANTINE_DIR}/changes-{base_version + 1:08d}"))
 
     applied = (numbered.where(F.col("id").isNotNull())
                .groupBy("version", "id")

@@ -75,3 +75,10 @@ def test_time_travel_pushes_the_version_bound_into_the_scan(spark, small_dir):
     plan = table.read(version=2)._jdf.queryExecution().executedPlan().toString()
     assert "(_seq" in plan and "<= 2)" in plan
     assert "Python" not in plan
+
+
+def test_null_id_changes_are_quarantined(spark, small_dir):
+    table, outcome = pj.run_upsert_job(spark, small_dir)
+    quarantined = spark.read.parquet(f"{table.root}/{pj.QUARANTINE_DIR}/*")
+    assert quarantined.count() == outcome.agg({"null_ids": "sum"}).first()[0]
+    assert quarantined.where("id IS NOT NULL").count() == 0

@@ -63,3 +63,17 @@ def test_reregistered_table_keeps_history(spark, sf_dir):
     assert relinked.count() > 0
     names = [r.tableName for r in spark.sql("SHOW TABLES").collect()]
     assert "products_relinked" not in names  # it lives in its own schema
+
+
+def test_reregistered_table_history_and_version_zero(spark, sf_dir):
+    from ledgerlake.operators.versioned import VersionedTable
+
+    relinked = cj.reregister_external_table(spark, sf_dir)
+    assert relinked.count() > 0
+    schemas = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("relink_")]
+    root = catalog.table_location(spark, f"{schemas[-1]}.products_relinked")
+    table = VersionedTable(spark, root)
+    assert [r.operation for r in table.history().collect()] == ["UPDATE", "WRITE"]
+    products = spark.read.parquet(f"{sf_dir}/products.parquet")
+    v0 = table.read(version=0)
+    assert v0.exceptAll(products).count() == 0 and products.exceptAll(v0).count() == 0
