@@ -103,6 +103,8 @@ def value_counts(df: DataFrame, column: str, count_name: str = "count",
         f"SELECT `{column}`, `{count_name}`, "
         f"CAST(`{count_name}` / (SELECT SUM(`{count_name}`) FROM `{view}`) AS DOUBLE) AS `{share_name}` "
         f"FROM `{view}`")
+    # The query is analysed, so the view's plan is inlined and the name can go.
+    df.sparkSession.catalog.dropTempView(view)
     return shares.orderBy(F.desc(count_name), F.asc(column))
 
 
