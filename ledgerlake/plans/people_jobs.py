@@ -74,6 +74,10 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
     # broadcast with a size bound of one small row per version.
     batch_rows = (numbered_batches(changes).withColumn("version", F.col("version") + base_version)
                   .collect())
+    outcome_schema = ("batch_id bigint, batch_time timestamp, version bigint, source_rows bigint, "
+                      "null_ids bigint, applied bigint, updated bigint, inserted bigint, rows_after bigint")
+    if not batch_rows:
+        return spark.createDataFrame([], outcome_schema)
     batches = spark.createDataFrame(batch_rows, "batch_time timestamp, batch_id bigint, version bigint")
     numbered = changes.join(F.broadcast(batches), BATCH_ORDER)
     # Change rows without an id cannot be merged: they go to a quarantine folder

@@ -82,3 +82,11 @@ def test_null_id_changes_are_quarantined(spark, small_dir):
     quarantined = spark.read.parquet(f"{table.root}/{pj.QUARANTINE_DIR}/*")
     assert quarantined.count() == outcome.agg({"null_ids": "sum"}).first()[0]
     assert quarantined.where("id IS NOT NULL").count() == 0
+
+
+def test_no_change_batches_leave_the_table_as_it_is(spark, small_dir):
+    table = pj.create_people_table(spark, small_dir)
+    changes = spark.read.parquet(f"{small_dir}/people_changes.parquet").limit(0)
+    assert pj.apply_change_batches(table, changes).count() == 0
+    people = spark.read.parquet(f"{small_dir}/people.parquet")
+    assert table.latest_version() == 0 and table.read().count() == people.count()
