@@ -554,20 +554,22 @@ class VersionedTable:
         return [e.path for e in files.list_files(self.spark, f"{self.root}/{path}", ".parquet")]
 
     def merge(self, source: DataFrame, key: list[str], committed_at=None, parameters=None,
-              newer_by: list[str] | None = None) -> MergeResult:
+              newer_by: list[str] | None = None, unique_source: bool = False) -> MergeResult:
         """Upsert ``source`` by ``key``: matched rows take the source values, others are inserted.
 
         A source NULL overwrites the target value. A NULL key never matches,
         so such a row is inserted. Several source rows with one key are an
-        error. With ``newer_by``, a matched row is only updated when the
-        source's ``newer_by`` columns order after the stored ones, which makes
+        error, checked by a job of its own unless the caller passes
+        ``unique_source`` (its source comes from a per-key aggregate). With
+        ``newer_by``, a matched row is only updated when the source's
+        ``newer_by`` columns order after the stored ones, which makes
         replaying a merge harmless.
         """
         snap = self.snapshot()
         version = snap.commit.version + 1
         source = conform_to_schema(source, snap.schema)
-        duplicated = (source.where(_all_not_null(key)).groupBy(*key).count()
-                      .where(F.col("count") > 1).limit(1).count())
+        duplicated = not unique_source and (source.where(_all_not_null(key)).groupBy(*key).count()
+                                            .where(F.col("count") > 1).limit(1).count())
         if duplicated:
             raise ValueError("several source rows match one key; deduplicate the source first")
         if snap.key and list(snap.key) != list(key):

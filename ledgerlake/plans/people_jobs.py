@@ -233,7 +233,7 @@ def people_merge_one_batch(spark: SparkSession, data_dir: str, batch_id: int | N
         batch_id = _first_batch_id(changes)
     source = batch_source(changes.where(F.col("batch_id") == F.lit(batch_id))).drop("change_id")
     table = create_people_table(spark, data_dir)
-    table.merge(source, KEY, parameters={"batch_id": batch_id})
+    table.merge(source, KEY, parameters={"batch_id": batch_id}, unique_source=True)
     return table.read()
 
 
