@@ -154,6 +154,23 @@ def delete(spark: SparkSession, path: str, recursive: bool = True) -> bool:
     return bool(_fs(spark, path).delete(_path(spark, path), recursive))
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` qualified and URI-encoded, the form Spark reports in ``_metadata.file_path``."""
+    return _path(spark, qualified(spark, path)).toUri().toString()
+
+
+def path_of_uri(spark: SparkSession, text: str) -> str:
+    """The plain path string of a URI-encoded file path (the inverse of ``uri``)."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(text)).toString()
+
+
+def decoded_path(column):
+    """Column expression decoding a URI-encoded path; a literal '+' stays a '+'."""
+    from pyspark.sql import functions as F
+
+    return F.url_decode(F.regexp_replace(column, r"\+", "%2B"))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a fully qualified URI (``file:/...``, ``hdfs://...``)."""
     fs = _fs(spark, path)

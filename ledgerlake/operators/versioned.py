@@ -519,12 +519,13 @@ class VersionedTable:
         version = snap.commit.version + 1
         resolved = self._resolved(snap, with_file=True)
         # One row per touched file: a list bounded by the number of files, not rows.
-        touched_files = {r[0] for r in resolved.where(condition).select("_file").distinct().collect()}
+        touched_uris = sorted(r[0] for r in resolved.where(condition).select("_file").distinct().collect())
+        touched_files = {files.path_of_uri(self.spark, u) for u in touched_uris}
         touched = [p for p in snap.data
                    if any(f == f"{self.root}/{p}" or f.startswith(f"{self.root}/{p}/") for f in touched_files)]
         add: list[dict] = []
         if touched:
-            hit = resolved.where(F.col("_file").isin(sorted(touched_files)))
+            hit = resolved.where(F.col("_file").isin(touched_uris))
             matches = F.coalesce(condition, F.lit(False))
             out = [F.when(matches, (F.expr(assignments[f.name]) if isinstance(assignments[f.name], str)
                                     else assignments[f.name]).cast(f.dataType))

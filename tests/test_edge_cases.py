@@ -330,3 +330,28 @@ def test_line_numbering_never_shuffles_the_lines(spark, tmp_path):
     broadcast_at = plan.index("BroadcastExchange")
     shuffles = [i for i in range(len(plan)) if plan.startswith("Exchange hashpartitioning", i)]
     assert shuffles and all(i > broadcast_at for i in shuffles)
+
+
+def test_update_reaches_rows_inserted_by_a_merge(spark, tmp_path):
+    # Made-up rows; id 3 lands in the merge's own data folder.
+    table = VersionedTable.create(spark, str(tmp_path / "t"),
+                                  spark.createDataFrame([(1, "a", 1)], PEOPLE), key=["id"])
+    table.merge(spark.createDataFrame([(3, "c", 30), (1, "A", 2)], PEOPLE), ["id"])
+    table.update(F.col("id").isin(1, 3), {"age": F.col("age") + 100})
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "A", 102), (3, "c", 130)]
+
+
+def test_update_under_a_root_with_a_space(spark, tmp_path):
+    table = VersionedTable.create(spark, str(tmp_path / "a folder" / "t"),
+                                  spark.createDataFrame([(1, "a", 1), (2, "b", 2)], PEOPLE))
+    table.update(F.col("id") == 2, {"age": F.lit(20)})
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a", 1), (2, "b", 20)]
+
+
+def test_line_file_names_under_a_root_with_a_space(spark, tmp_path):
+    folder = tmp_path / "land ing" / "sales"
+    folder.mkdir(parents=True)
+    (folder / "a+b c.csv").write_text("x\ny\n")
+    rows = read_lines(spark, str(folder / "*.csv"), root=str(tmp_path / "land ing")).collect()
+    assert sorted((r.file_name, r.line_number, r.line) for r in rows) == [
+        ("sales/a+b c.csv", 1, "x"), ("sales/a+b c.csv", 2, "y")]
