@@ -330,18 +330,31 @@ class VersionedTable:
         snap = self.snapshot(version, timestamp)
         return self._resolved(snap).drop(SEQ)
 
+    #: The commit-record fields the history shows, as Spark reads them from JSON.
+    _HISTORY_SCHEMA = T.StructType([
+        T.StructField("version", T.LongType()),
+        T.StructField("committed_at", T.LongType()),
+        T.StructField("operation", T.StringType()),
+        T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("rows_after", T.LongType()),
+    ])
+
+    def _commit_records(self) -> DataFrame:
+        """Every commit record, read by Spark from the history folder (not via the driver).
+
+        Files whose names start with '_' or '.' (the retention marker, staging
+        files) and the checkpoint folder are not commit records and are skipped.
+        """
+        if not self._history_files():
+            return self.spark.createDataFrame([], self._HISTORY_SCHEMA)
+        return self.spark.read.schema(self._HISTORY_SCHEMA).json(self.history_dir)
+
     def history(self) -> DataFrame:
         """One row per version: version, committed_at, operation, parameters, rows_after."""
-        rows = [(c.version, from_micros(c.committed_at), c.operation, c.parameters, c.rows_after)
-                for c in self.commits()]
-        schema = T.StructType([
-            T.StructField("version", T.LongType()),
-            T.StructField("committed_at", T.TimestampType()),
-            T.StructField("operation", T.StringType()),
-            T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
-            T.StructField("rows_after", T.LongType()),
-        ])
-        return self.spark.createDataFrame(rows, schema).orderBy(F.desc("version"))
+        return (self._commit_records()
+                .select("version", F.timestamp_micros("committed_at").alias("committed_at"),
+                        "operation", "parameters", "rows_after")
+                .orderBy(F.desc("version")))
 
     def data_files(self, version: int | None = None) -> list[tuple[str, int]]:
         """(path, size) of the Parquet files of the live batches of a version.
@@ -675,8 +688,8 @@ class VersionedTable:
     def readable_versions(self) -> DataFrame:
         """One row per version: whether it can still be read."""
         oldest = self.oldest_readable_version()
-        rows = [(c.version, c.version >= oldest) for c in self.commits()]
-        return self.spark.createDataFrame(rows, "version bigint, readable boolean")
+        return self._commit_records().select(
+            "version", (F.col("version") >= F.lit(oldest)).alias("readable"))
 
 
 def _all_not_null(columns: list[str]) -> Column:
