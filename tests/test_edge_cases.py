@@ -277,6 +277,8 @@ def test_log_checkpoints_give_the_same_versions(spark, tmp_path):
     for commit in table.commits()[::37] + [table.commits()[-1]]:
         assert table.read(version=commit.version).count() == commit.rows_after
     assert table.read().count() == len(rows)
+    # The history listing reads only commit records, not the checkpoint folder.
+    assert table.history().count() == 151 and table.readable_versions().where("readable").count() == 151
 
 
 def test_named_table_over_a_batch_shared_by_versions(spark, tmp_path):
