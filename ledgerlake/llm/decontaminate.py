@@ -28,8 +28,8 @@ WINDOW = 10
 BENCHMARK_BYTES = 32 << 20
 #: Text bytes in one index.
 SHARD_BYTES = 4 << 20
-#: Words are runs of ASCII letters and digits and of all other non-ASCII characters.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: Words are runs of ASCII letters and digits and of all non-ASCII characters.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
