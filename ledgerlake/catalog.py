@@ -12,6 +12,7 @@ again under any name, history included.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,6 +232,15 @@ def register_versioned(spark: SparkSession, name: str, root: str, kind: str = "E
     return named
 
 
+def open_versioned(spark: SparkSession, name: str) -> NamedVersionedTable:
+    """The versioned table of that name, as whichever process created it left it:
+    its merges, history and versions, and whether it is managed or external."""
+    properties = _properties(spark, name)
+    if ROOT_PROPERTY not in properties:
+        raise ValueError(f"{name} is not a versioned table")
+    return NamedVersionedTable(spark, name, VersionedTable(spark, properties[ROOT_PROPERTY]), properties[KIND_PROPERTY])
+
+
 def schema_location(spark: SparkSession, schema: str) -> str:
     rows = spark.sql(f"DESCRIBE SCHEMA EXTENDED {quote_name(schema)}").collect()
     for r in rows:
@@ -248,7 +258,9 @@ def create_versioned_table(spark: SparkSession, name: str, schema: T.StructType
     if location is None:
         parts = name.split(".")
         schema_name = parts[-2].strip("`") if len(parts) > 1 else spark.catalog.currentDatabase()
-        location = f"{schema_location(spark, schema_name).rstrip('/')}/{parts[-1].strip('`').lower()}"
+        # A folder of its own: files that a dropped table of this name left behind are not in the way.
+        folder = f"{parts[-1].strip('`').lower()}-{uuid.uuid4().hex[:12]}"
+        location = f"{schema_location(spark, schema_name).rstrip('/')}/{folder}"
         kind = "MANAGED"
     else:
         kind = "EXTERNAL"

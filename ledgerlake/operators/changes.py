@@ -24,7 +24,8 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, by_position: bool = F
     ``strict``. By position: the frame must have exactly as many columns as
     the schema and is renamed to it. Values are cast to the target types
     with the session's cast rules; under ANSI mode (the default) a value that
-    does not fit fails the write instead of turning into NULL.
+    does not fit fails the write instead of turning into NULL. A fraction
+    doesn't fit an integer column either.
     """
     names = [f.name for f in schema.fields]
     if by_position:
@@ -42,7 +43,12 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, by_position: bool = F
     columns = []
     for f in schema.fields:
         if f.name.lower() in given:
-            columns.append(F.col(f"`{given[f.name.lower()]}`").cast(f.dataType).alias(f.name))
+            source = F.col(f"`{given[f.name.lower()]}`")
+            value = source.cast(f.dataType)
+            if isinstance(f.dataType, T.IntegralType) and isinstance(df.schema[given[f.name.lower()]].dataType, T.FractionalType):
+                value = F.when(source == F.floor(source), value).when(
+                    source.isNotNull(), F.raise_error(F.lit(f"a value of {f.name} has a fraction")))
+            columns.append(value.alias(f.name))
         else:
             columns.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*columns)

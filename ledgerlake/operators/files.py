@@ -50,11 +50,12 @@ def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
 
 
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[FileEntry]:
-    """Visible files (not starting with '_' or '.') under ``path``, recursively."""
+    """Files that Spark reads under ``path``, recursively: names starting with
+    '_' or '.' are hidden, but for partition folders such as ``_day=1``."""
     out: list[FileEntry] = []
     for entry in list_dir(spark, path):
         name = entry.path.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith(("_", ".")):
+        if name.startswith(".") or name.startswith("_") and "=" not in name:
             continue
         if entry.is_dir:
             out.extend(list_files(spark, entry.path, suffix))
@@ -78,24 +79,6 @@ def list_tree(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[st
     return [(r.path, int(r.length)) for r in reader.load(root).select("path", "length").collect()]
 
 
-def content_size(spark: SparkSession, path: str) -> int:
-    """Total bytes of all files under ``path``, from one summary call."""
-    if not exists(spark, path):
-        return 0
-    return int(_fs(spark, path).getContentSummary(_path(spark, path)).getLength())
-
-
-#: Characters Spark escapes (as %XX) in partition folder names.
-_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_folder(column: str, value: str) -> str:
-    """The folder name Spark gives partition ``column=value``."""
-    def escape(text: str) -> str:
-        return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in text)
-    return f"{escape(column)}={escape(value)}"
-
-
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 

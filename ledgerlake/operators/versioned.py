@@ -3,14 +3,14 @@
 A table lives under one root folder::
 
     <root>/data/<batch>/part-*.parquet     rows written by Spark tasks, never modified
-    <root>/_history/<version>.json         one commit record per version (JSON)
-    <root>/_history/<first>-<last>.jsonl   several versions committed at once
+    <root>/_history/<version>.json         commit record (JSON), and those of the versions
+                                           committed together with it, one to a line
     <root>/_history/_retention.json        oldest version still readable after a vacuum
 
-A commit record lists the batches it adds and removes, the schema, the key
-(for merges), the operation and its parameters, the commit time and the row
-count afterwards. The live batches of version ``v`` are found by replaying
-the records up to ``v``; only this metadata passes through the driver.
+A commit record lists the version's live batches, the schema, the key (for
+merges), the operation and its parameters, the commit time and the row count
+afterwards. So reading a version takes one record; compaction keeps the list
+short after many appends.
 
 Writes never touch existing files. A write lands its batch first and then
 publishes the commit record with an atomic rename, so a failed or rejected
@@ -27,9 +27,10 @@ only the batches they touch, folding in the patches.
 Every stored row carries ``_seq``, the version that wrote it, so a patch
 applies only to rows written before it.
 
-Limits: one writer at a time; the file system must rename atomically; a
-batch is rewritten whole, not file by file; replaying history costs one
-small record per version on the driver.
+A write commits the version after the one it read. If another writer has
+committed that version meanwhile, the write is refused and can be repeated.
+
+Limits: the file system must rename atomically.
 """
 
 from __future__ import annotations
@@ -53,9 +54,6 @@ KIND = "kind"
 HISTORY_DIR = "_history"
 DATA_DIR = "data"
 RETENTION_FILE = "_retention.json"
-CHECKPOINT_DIR = "_checkpoints"
-#: A log checkpoint is written every this many versions.
-CHECKPOINT_INTERVAL = 100
 #: Retention below this many hours is refused unless the caller overrides the check.
 SAFE_RETENTION_HOURS = 168
 
@@ -96,8 +94,9 @@ class Commit:
     schema: str
     key: list[str] | None = None
     parameters: dict[str, str] = field(default_factory=dict)
-    add: list[dict] = field(default_factory=list)
-    remove: list[str] = field(default_factory=list)
+    #: The version's batches: ``path`` under the root, ``kind`` (data or patch) and, where a
+    #: batch holds rows of several versions, ``upto``, the highest ``_seq`` that this one sees.
+    live: list[dict] = field(default_factory=list)
     rows_after: int | None = None
 
     def to_json(self) -> str:
@@ -117,10 +116,6 @@ class Snapshot:
     key: list[str] | None
     data: list[str]
     patches: list[str]
-    #: Files (name, size) of batches whose commit recorded them, by batch path.
-    recorded: dict[str, list] = field(default_factory=dict)
-    #: Every live batch with its add record, by path.
-    live: dict[str, dict] = field(default_factory=dict)
     #: Batches holding rows of several versions: the highest ``_seq`` this version sees.
     upto: dict[str, int] = field(default_factory=dict)
 
@@ -149,39 +144,32 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._history_files())
 
-    def _history_files(self) -> list[tuple[int, int, str]]:
-        """(first version, last version, path) of every commit file, from the names only."""
-        out = []
+    def _history_files(self) -> list[tuple[int, str]]:
+        """(first version, path) of every commit file, from the names only."""
+        found = []
         for entry in files.list_dir(self.spark, self.history_dir):
             name = entry.path.rsplit("/", 1)[-1]
-            if name.startswith(("_", ".")):
-                continue
-            if name.endswith(".jsonl"):
-                first, last = name[:-len(".jsonl")].split("-")
-                out.append((int(first), int(last), entry.path))
-            elif name.endswith(".json"):
-                version = int(name[:-len(".json")])
-                out.append((version, version, entry.path))
-        return sorted(out)
+            if name.endswith(".json") and not name.startswith(("_", ".")):
+                found.append((int(name[:-len(".json")]), entry.path))
+        return sorted(found)
 
     def _read_commits(self, paths: list[str]) -> list[Commit]:
-        records = [Commit.from_json(line) for path in paths
-                   for line in files.read_text(self.spark, path).splitlines() if line.strip()]
-        return sorted(records, key=lambda c: c.version)
+        return [Commit.from_json(line) for path in paths
+                for line in files.read_text(self.spark, path).splitlines() if line.strip()]
 
     def commits(self) -> list[Commit]:
         """Every commit record, in version order."""
-        return self._read_commits([path for _, _, path in self._history_files()])
-
-    def latest_version(self) -> int:
-        history = self._history_files()
-        if not history:
-            raise VersionError(f"no table at {self.root}")
-        return history[-1][1]
+        return self._read_commits([path for _, path in self._history_files()])
 
     def _latest_commit(self) -> Commit | None:
         history = self._history_files()
-        return self._read_commits([history[-1][2]])[-1] if history else None
+        return self._read_commits([history[-1][1]])[-1] if history else None
+
+    def latest_version(self) -> int:
+        latest = self._latest_commit()
+        if latest is None:
+            raise VersionError(f"no table at {self.root}")
+        return latest.version
 
     def oldest_readable_version(self) -> int:
         path = f"{self.history_dir}/{RETENTION_FILE}"
@@ -189,40 +177,9 @@ class VersionedTable:
             return 0
         return int(json.loads(files.read_text(self.spark, path))["oldest_readable_version"])
 
-    def _checkpoint_before(self, version: int) -> dict | None:
-        """The latest log checkpoint at or before ``version``: its commit and live batches."""
-        versions = []
-        for entry in files.list_dir(self.spark, f"{self.history_dir}/{CHECKPOINT_DIR}"):
-            name = entry.path.rsplit("/", 1)[-1]
-            if name.endswith(".json") and not name.startswith("."):
-                versions.append(int(name[:-len(".json")]))
-        eligible = [v for v in versions if v <= version]
-        if not eligible:
-            return None
-        path = f"{self.history_dir}/{CHECKPOINT_DIR}/{max(eligible):020d}.json"
-        return json.loads(files.read_text(self.spark, path))
-
-    def _write_checkpoint(self, version: int) -> None:
-        """Record the live batches of ``version`` so later reads replay only newer commits."""
-        snap = self.snapshot(version)
-        folder = f"{self.history_dir}/{CHECKPOINT_DIR}"
-        files.mkdirs(self.spark, folder)
-        staging = f"{folder}/.{version:020d}.{uuid.uuid4().hex}.tmp"
-        body = {"version": version, "commit": json.loads(snap.commit.to_json()), "live": snap.live}
-        files.write_text(self.spark, staging, json.dumps(body))
-        if not files.rename(self.spark, staging, f"{folder}/{version:020d}.json"):
-            files.delete(self.spark, staging, recursive=False)
-
     def snapshot(self, version: int | None = None, timestamp=None) -> Snapshot:
-        """Live batches at ``version``, or at the last commit at or before ``timestamp``.
-
-        Replays commit records from the latest log checkpoint at or before
-        the version, so the work does not grow with the table's whole history.
-        """
-        history = self._history_files()
-        if not history:
-            raise VersionError(f"no table at {self.root}")
-        latest = history[-1][1]
+        """Live batches at ``version``, or at the last commit at or before ``timestamp``."""
+        latest = self.latest_version()
         if timestamp is not None:
             at = to_micros(timestamp)
             eligible = [c for c in self.commits() if c.committed_at <= at]
@@ -235,26 +192,12 @@ class VersionedTable:
             raise VersionError(f"version {version} does not exist (latest is {latest})")
         if version < self.oldest_readable_version():
             raise VersionError(f"version {version} was removed by vacuum")
-        checkpoint = self._checkpoint_before(version)
-        start = checkpoint["version"] if checkpoint else -1
-        live: dict[str, dict] = dict(checkpoint["live"]) if checkpoint else {}
-        commit = Commit(**checkpoint["commit"]) if checkpoint else None
-        tail = self._read_commits([path for first, last, path in history if last > start and first <= version])
-        for record in tail:
-            if record.version <= start or record.version > version:
-                continue
-            commit = record
-            for path in record.remove:
-                live.pop(path, None)
-            for added in record.add:
-                live[added["path"]] = added
-        return Snapshot(commit=commit, schema=T.StructType.fromJson(json.loads(commit.schema)),
-                        key=commit.key,
-                        data=[p for p, a in live.items() if a["kind"] == "data"],
-                        patches=[p for p, a in live.items() if a["kind"] == "patch"],
-                        recorded={p: a["files"] for p, a in live.items() if "files" in a},
-                        live=live,
-                        upto={p: a["upto"] for p, a in live.items() if "upto" in a})
+        path = [path for first, path in self._history_files() if first <= version][-1]
+        commit = next(c for c in self._read_commits([path]) if c.version == version)
+        return Snapshot(commit=commit, schema=T.StructType.fromJson(json.loads(commit.schema)), key=commit.key,
+                        data=[b["path"] for b in commit.live if b["kind"] == "data"],
+                        patches=[b["path"] for b in commit.live if b["kind"] == "patch"],
+                        upto={b["path"]: b["upto"] for b in commit.live if "upto" in b})
 
     @property
     def schema(self) -> T.StructType:
@@ -279,7 +222,9 @@ class VersionedTable:
         frames = []
         for bound, group in groups.items():
             with files.listing_parallelism(self.spark, len(group)):
-                df = self.spark.read.schema(stored).parquet(*[f"{self.root}/{p}" for p in group])
+                # A batch may have folders of its own, one for each slice that it was written in.
+                df = (self.spark.read.schema(stored).option("recursiveFileLookup", "true")
+                      .parquet(*[f"{self.root}/{p}" for p in group]))
             if bound is not None:
                 df = df.where(F.col(SEQ) <= F.lit(bound))
             if with_file:
@@ -343,7 +288,7 @@ class VersionedTable:
         """Every commit record, read by Spark from the history folder (not via the driver).
 
         Files whose names start with '_' or '.' (the retention marker, staging
-        files) and the checkpoint folder are not commit records and are skipped.
+        files) are not commit records and are skipped.
         """
         if not self._history_files():
             return self.spark.createDataFrame([], self._HISTORY_SCHEMA)
@@ -357,51 +302,18 @@ class VersionedTable:
                 .orderBy(F.desc("version")))
 
     def data_files(self, version: int | None = None) -> list[tuple[str, int]]:
-        """(path, size) of the Parquet files of the live batches of a version.
+        """(path, size) of the Parquet files of the live batches of a version."""
+        commit = self.snapshot(version).commit
+        live = {f"{self.root}/{batch['path']}" for batch in commit.live}
 
-        Sizes recorded in the commit are used as they are; other batches are
-        listed.
-        """
-        return self._live_files(self.snapshot(version))
+        def is_live(path: str) -> bool:
+            """Whether the file or a folder above it is a live batch."""
+            while len(path) > len(self.root) and path not in live:
+                path = path.rpartition("/")[0]
+            return path in live
 
-    def _live_bytes(self, snap: Snapshot) -> int:
-        """Bytes of a snapshot's batches, one summary call per written batch folder.
-
-        A batch written in one job (several versions' folders) is measured
-        once, as a whole, when all of its folders are live.
-        """
-        live = snap.data + snap.patches
-        groups: dict[str, list[str]] = {}
-        for path in live:
-            groups.setdefault("/".join(path.split("/")[:2]), []).append(path)
-        added: dict[str, int] = {}
-        for commit in self.commits():
-            for a in commit.add:
-                root = "/".join(a["path"].split("/")[:2])
-                added[root] = added.get(root, 0) + 1
-        total = 0
-        for root, paths in groups.items():
-            targets = [root] if len(paths) == added.get(root, 0) else paths
-            total += sum(files.content_size(self.spark, f"{self.root}/{t}") for t in targets)
-        return total
-
-    def _live_files(self, snap: Snapshot) -> list[tuple[str, int]]:
-        out: list[tuple[str, int]] = []
-        unrecorded = []
-        for path in snap.data + snap.patches:
-            if path in snap.recorded:
-                out.extend((f"{self.root}/{path}/{name}", size) for name, size in snap.recorded[path])
-            else:
-                unrecorded.append(path)
-        if len(unrecorded) > 8:
-            listed = files.list_tree(self.spark, f"{self.root}/{DATA_DIR}", ".parquet")
-            prefixes = tuple(f"{self.root}/{p}/" for p in unrecorded)
-            out.extend((p, n) for p, n in listed if p.startswith(prefixes))
-        else:
-            for path in unrecorded:
-                out.extend((e.path, e.size)
-                           for e in files.list_files(self.spark, f"{self.root}/{path}", ".parquet"))
-        return out
+        return [(path, size) for path, size in files.list_tree(self.spark, f"{self.root}/{DATA_DIR}", ".parquet")
+                if is_live(path)]
 
     # ------------------------------------------------------------ writing batches
 
@@ -433,35 +345,38 @@ class VersionedTable:
         return micros
 
     def publish(self, commits: list[Commit]) -> None:
-        """Atomically publish one or more consecutive commit records."""
+        """Atomically publish one or more consecutive commit records.
+
+        The file is named for its first version, so of two writers that
+        started from the same version only one succeeds.
+        """
         if not commits:
             return
+        previous = self._latest_commit()
+        first = commits[0].version
+        times = [c.committed_at for c in ([previous] if previous else []) + commits]
+        if first != (previous.version + 1 if previous else 0):
+            raise VersionError(f"version {first} of {self.root} does not follow the latest one; read it again")
+        if any(later <= earlier for earlier, later in zip(times, times[1:])):
+            raise VersionError("commit times must increase")
         files.mkdirs(self.spark, self.history_dir)
-        first, last = commits[0].version, commits[-1].version
-        name = f"{first:020d}.json" if first == last else f"{first:020d}-{last:020d}.jsonl"
+        name = f"{first:020d}.json"
         staging = f"{self.history_dir}/.{name}.{uuid.uuid4().hex}.tmp"
         files.write_text(self.spark, staging, "\n".join(c.to_json() for c in commits) + "\n")
         if not files.rename(self.spark, staging, f"{self.history_dir}/{name}"):
             files.delete(self.spark, staging, recursive=False)
             raise VersionError(f"version {first} of {self.root} was committed by another writer")
-        if last // CHECKPOINT_INTERVAL > max(first - 1, 0) // CHECKPOINT_INTERVAL:
-            self._write_checkpoint(last)
 
-    def _commit(self, operation: str, schema: T.StructType, key, add, remove, rows_after,
-                committed_at=None, parameters=None) -> Commit:
-        previous = self._latest_commit()
-        version = previous.version + 1 if previous else 0
-        commit = Commit(version=version, committed_at=self._next_time(committed_at, previous),
+    def _commit(self, operation: str, schema: T.StructType, key, live: list[dict], rows_after,
+                committed_at=None, parameters=None, after: Commit | None = None) -> Commit:
+        """Publish the version that follows ``after``, the commit that the write read."""
+        commit = Commit(version=after.version + 1 if after else 0, committed_at=self._next_time(committed_at, after),
                         operation=operation, schema=schema.json(), key=key,
                         parameters={k: str(v) for k, v in (parameters or {}).items()},
-                        add=add, remove=remove, rows_after=rows_after)
+                        live=live, rows_after=rows_after)
         self.publish([commit])
         return commit
 
-    def next_version(self) -> int:
-        history = self._history_files()
-        return history[-1][1] + 1 if history else 0
-
     # ------------------------------------------------------------ operations
 
     @classmethod
@@ -485,27 +400,28 @@ class VersionedTable:
             conformed = conform_to_schema(data, schema).withColumn(SEQ, F.lit(0).cast("bigint"))
             name, observed = table.write_batch(conformed, 0, schema)
             add, rows = [{"path": name, "kind": "data"}], int(observed["rows"])
-        table._commit("CREATE TABLE" if data is None else operation, schema, key, add, [], rows,
+        table._commit("CREATE TABLE" if data is None else operation, schema, key, add, rows,
                       committed_at, parameters)
         return table
 
     def append(self, df: DataFrame, committed_at=None, operation: str = "WRITE",
-               by_position: bool = False, parameters=None) -> Commit:
+               by_position: bool = False, parameters=None, strict: bool = False) -> Commit:
         """Add rows without deduplicating, after checking them against the schema.
 
-        Unknown columns are rejected; omitted columns become NULL; values are
-        cast to the table's types with ANSI rules, so an overflow fails the
-        write and no version is added. ``by_position`` binds columns by order.
+        Unknown columns are rejected; omitted columns become NULL, or are
+        rejected too if ``strict``. A value that the table's type can't hold
+        unchanged fails the write and no version is added. ``by_position``
+        binds columns by order.
         """
         snap = self.snapshot()
         version = snap.commit.version + 1
-        conformed = conform_to_schema(df, snap.schema, by_position=by_position)
+        conformed = conform_to_schema(df, snap.schema, by_position=by_position, strict=strict)
         name, observed = self.write_batch(conformed.withColumn(SEQ, F.lit(version).cast("bigint")),
                                           version, snap.schema)
         rows = int(observed["rows"])
-        return self._commit(operation, snap.schema, snap.key, [{"path": name, "kind": "data"}], [],
+        return self._commit(operation, snap.schema, snap.key, snap.commit.live + [{"path": name, "kind": "data"}],
                             (snap.commit.rows_after or 0) + rows, committed_at,
-                            {"mode": "Append", **(parameters or {})})
+                            {"mode": "Append", **(parameters or {})}, snap.commit)
 
     def overwrite(self, df: DataFrame, committed_at=None, parameters=None) -> Commit:
         """Replace the contents: the new batch becomes the only live one."""
@@ -515,8 +431,8 @@ class VersionedTable:
         name, observed = self.write_batch(conformed.withColumn(SEQ, F.lit(version).cast("bigint")),
                                           version, snap.schema)
         return self._commit("WRITE", snap.schema, snap.key, [{"path": name, "kind": "data"}],
-                            snap.data + snap.patches, int(observed["rows"]), committed_at,
-                            {"mode": "Overwrite", **(parameters or {})})
+                            int(observed["rows"]), committed_at,
+                            {"mode": "Overwrite", **(parameters or {})}, snap.commit)
 
     def update(self, condition: Column | str, assignments: dict[str, Column | str],
                committed_at=None, parameters=None) -> Commit:
@@ -550,19 +466,18 @@ class VersionedTable:
             add = [{"path": name, "kind": "data"}]
             for path in touched:
                 # Files of a touched batch without a match stay live, each as its own entry.
-                for file_path in self._batch_files(snap, path):
+                for file_path in self._batch_files(path):
                     if file_path not in touched_files:
                         entry = {"path": file_path[len(self.root) + 1:], "kind": "data"}
                         if path in snap.upto:
                             entry["upto"] = snap.upto[path]
                         add.append(entry)
-        return self._commit("UPDATE", snap.schema, snap.key, add, touched, snap.commit.rows_after,
-                            committed_at, {"predicate": str(condition), **(parameters or {})})
+        untouched = [batch for batch in snap.commit.live if batch["path"] not in touched]
+        return self._commit("UPDATE", snap.schema, snap.key, untouched + add, snap.commit.rows_after,
+                            committed_at, {"predicate": str(condition), **(parameters or {})}, snap.commit)
 
-    def _batch_files(self, snap: Snapshot, path: str) -> list[str]:
+    def _batch_files(self, path: str) -> list[str]:
         """Full paths of the Parquet files of one live batch (a folder or a single file)."""
-        if path in snap.recorded:
-            return [f"{self.root}/{path}/{name}" for name, _ in snap.recorded[path]]
         if path.endswith(".parquet"):
             return [f"{self.root}/{path}"]
         return [e.path for e in files.list_files(self.spark, f"{self.root}/{path}", ".parquet")]
@@ -592,8 +507,7 @@ class VersionedTable:
         # (broadcast when the source is small, as a micro-batch or change batch is).
         source_keys = broadcast_if_small(source.select(*key).where(_all_not_null(key)))
         if newer_by:
-            keyed = Snapshot(snap.commit, snap.schema, key, snap.data, snap.patches, snap.recorded,
-                             snap.live, snap.upto)
+            keyed = Snapshot(snap.commit, snap.schema, key, snap.data, snap.patches, snap.upto)
             current = (self._resolved(keyed, only_keys=source_keys)
                        .select(*key, F.struct(*newer_by).alias("_stored")))
             flagged = source.join(current, key, "left")
@@ -620,26 +534,40 @@ class VersionedTable:
                 add.append({"path": path, "kind": kind})
         key_for_patches = snap.key or key
         rows_after = (snap.commit.rows_after or 0) + counts["data"]
-        commit = self._commit("MERGE", snap.schema, key_for_patches, add, [], rows_after,
-                              committed_at, parameters)
+        commit = self._commit("MERGE", snap.schema, key_for_patches, snap.commit.live + add, rows_after,
+                              committed_at, parameters, snap.commit)
         return MergeResult(commit.version, counts["patch"], counts["data"], rows_after)
 
     def compact(self, target_file_bytes: int = 128 * 1024 * 1024, committed_at=None) -> Commit:
-        """Rewrite the live batches as fewer, larger files with the same rows.
+        """Rewrite small files as fewer, larger ones with the same rows.
 
-        Patches are folded in, so the compacted version reads without a join.
-        The number of output files follows the live bytes and the target size.
+        Files of at least half the target size stay as they are. If the table
+        has patches, all rows are rewritten with the patches folded in, so
+        the compacted version reads without a join. The number of output
+        files follows the rewritten bytes and the target size.
         """
         snap = self.snapshot()
         version = snap.commit.version + 1
-        live = snap.data + snap.patches
-        total_bytes = self._live_bytes(snap)
-        n_files = max(1, -(-total_bytes // target_file_bytes))
-        rows = self._resolved(snap).withColumn(SEQ, F.lit(version).cast("bigint"))
-        name, observed = self.write_batch(rows.repartition(n_files), version, snap.schema)
-        return self._commit("OPTIMIZE", snap.schema, snap.key, [{"path": name, "kind": "data"}], live,
-                            int(observed["rows"]), committed_at,
-                            {"targetFileBytes": target_file_bytes})
+        sizes = dict(self.data_files(version - 1))
+        large = set() if snap.patches else {p for p, size in sizes.items() if size >= target_file_bytes // 2}
+        kept: list[dict] = []
+        if large:
+            small: list[dict] = []
+            for batch in snap.commit.live:
+                own = f"{self.root}/{batch['path']}"
+                inside = [p for p in sizes if p == own or p.startswith(own + "/")]
+                for path in inside:
+                    (kept if path in large else small).append({**batch, "path": path[len(self.root) + 1:]})
+            rows = self._scan(snap.schema, [b["path"] for b in small],
+                              upto={b["path"]: b["upto"] for b in small if "upto" in b})
+        else:
+            rows = self._resolved(snap)
+        n_files = max(1, -(-sum(size for p, size in sizes.items() if p not in large) // target_file_bytes))
+        name, _ = self.write_batch(rows.withColumn(SEQ, F.lit(version).cast("bigint")).repartition(n_files),
+                                   version, snap.schema)
+        return self._commit("OPTIMIZE", snap.schema, snap.key, kept + [{"path": name, "kind": "data"}],
+                            snap.commit.rows_after, committed_at,
+                            {"targetFileBytes": target_file_bytes}, snap.commit)
 
     def vacuum(self, retention_hours: float = SAFE_RETENTION_HOURS, now=None, dry_run: bool = False,
                check_retention: bool = True) -> list[str]:
@@ -665,14 +593,10 @@ class VersionedTable:
                 oldest = current.version
                 break
         oldest = max(oldest, self.oldest_readable_version())
-        oldest_snap = self.snapshot(oldest)
-        keep = set(oldest_snap.data + oldest_snap.patches)
-        for commit in commits:
-            if commit.version > oldest:
-                keep.update(a["path"] for a in commit.add)
-        # Only batches that this table's own commits added are candidates; a folder no
+        keep = {batch["path"] for c in commits if c.version >= oldest for batch in c.live}
+        # Only batches that this table's own commits name are candidates; a folder no
         # commit names (say, from a write that failed before committing) is left alone.
-        referenced = {a["path"] for c in commits for a in c.add}
+        referenced = {batch["path"] for c in commits for batch in c.live}
         # A path is deleted only if no kept path lies inside it or contains it
         # (an update can keep single files of a batch folder it no longer lists).
         doomed = sorted(p for p in referenced - keep

@@ -15,13 +15,15 @@ per batch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import files
 from ledgerlake.operators.changes import SchemaMismatch, latest_per_key, values_frame
-from ledgerlake.operators.versioned import KIND, SEQ, Commit, VersionedTable
+from ledgerlake.operators.versioned import KIND, SEQ, Commit, VersionedTable, VersionError, to_micros
 from ledgerlake.session import workspace
 from ledgerlake.sources.tables import read_table
 
@@ -63,7 +65,10 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
 
     Rows with a NULL id are quarantined (written under the table's
     ``_quarantine`` folder, not applied); within a batch the largest
-    change_id per id wins. Returns one row per batch with its counts:
+    change_id per id wins. Batches that the table's history already names are
+    skipped, so a replay changes nothing; a new batch that is not later than
+    the last version is refused, since it would overwrite newer values.
+    Returns one row per applied batch with its counts:
     batch_id, batch_time, version, source_rows, null_ids, applied, updated,
     inserted, rows_after.
     """
@@ -72,18 +77,22 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
     base_version = snap.commit.version
     # One row per batch, i.e. per new version: version metadata, so it is collected and
     # broadcast with a size bound of one small row per version.
+    applied_before = table.history().select(F.col("parameters.batch_id").cast("bigint").alias("batch_id")).distinct()
+    changes = changes.join(F.broadcast(applied_before.where("batch_id IS NOT NULL")), "batch_id", "left_anti")
     batch_rows = (numbered_batches(changes).withColumn("version", F.col("version") + base_version)
                   .collect())
     outcome_schema = ("batch_id bigint, batch_time timestamp, version bigint, source_rows bigint, "
                       "null_ids bigint, applied bigint, updated bigint, inserted bigint, rows_after bigint")
     if not batch_rows:
         return spark.createDataFrame([], outcome_schema)
+    if to_micros(min(r.batch_time for r in batch_rows).astimezone(dt.timezone.utc)) <= snap.commit.committed_at:
+        raise VersionError("a change batch is not later than the table's last version")
     batches = spark.createDataFrame(batch_rows, "batch_time timestamp, batch_id bigint, version bigint")
     numbered = changes.join(F.broadcast(batches), BATCH_ORDER)
     # Change rows without an id cannot be merged: they go to a quarantine folder
-    # beside the table's data, with the version they arrived in.
-    (numbered.where(F.col("id").isNull())
-     .write.mode("errorifexists").parquet(f"{table.root}/{QUARANTINE_DIR}/changes-{base_version + 1:08d}"))
+    # beside the table's data, with the version they arrived in. The first commit names it.
+    quarantine = f"{QUARANTINE_DIR}/changes-{base_version + 1:08d}-{uuid.uuid4().hex[:12]}"
+    numbered.where(F.col("id").isNull()).write.parquet(f"{table.root}/{quarantine}")
 
     applied = (numbered.where(F.col("id").isNotNull())
                .groupBy("version", "id")
@@ -129,7 +138,8 @@ def apply_change_batches(table: VersionedTable, changes: DataFrame) -> DataFrame
         add = [{"path": f"{name}/{KIND}={kind}", "kind": kind, "upto": r.version} for kind in kinds]
         commits.append(Commit(version=r.version, committed_at=r._commit_us,
                               operation="MERGE", schema=snap.schema.json(), key=KEY,
-                              parameters={"batch_id": str(r.batch_id)}, add=add,
+                              parameters={"batch_id": str(r.batch_id), "quarantine": quarantine},
+                              live=snap.commit.live + add,
                               rows_after=r.rows_after))
     table.publish(commits)
     return spark.createDataFrame(rows, outcome.schema)
@@ -435,3 +445,68 @@ SELECT id, name, age FROM last_change
 
 PEOPLE_AS_OF_VERSION_SQL = _people_as_of_sql("b.v <= 3")
 PEOPLE_AS_OF_TIME_SQL = _people_as_of_sql("c.batch_time <= TIMESTAMPTZ '2020-06-30 00:00:00+00'")
+
+
+# ------------------------------------------------------------------ strict appends and full history
+
+def people_strict_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three strict appends of the change rows to ``people``: without ages, with
+    fractional ages, and complete. Only the last fits the table as it is."""
+    table = create_people_table(spark, data_dir)
+    changes = read_table(spark, data_dir, "people_changes").select(*PEOPLE_COLUMNS)
+    attempts = {"missing_age": changes.drop("age"),
+                "fractional_age": changes.withColumn("age", F.col("age") + F.lit("0.5").cast("decimal(2,1)")),
+                "complete": changes}
+    rows = []
+    for attempt, frame in attempts.items():
+        try:
+            table.append(frame, strict=True)
+            accepted = True
+        except (SchemaMismatch, PySparkException):
+            accepted = False
+        rows.append((attempt, accepted, table.read().count()))
+    return spark.createDataFrame(rows, "attempt string, accepted boolean, rows_after bigint")
+
+
+PEOPLE_STRICT_INSERT_SQL = """
+SELECT 'missing_age' AS attempt, false AS accepted, (SELECT count(*) FROM people) AS rows_after
+UNION ALL SELECT 'fractional_age', false, (SELECT count(*) FROM people)
+UNION ALL SELECT 'complete', true, (SELECT count(*) FROM people) + (SELECT count(*) FROM people_changes)
+"""
+
+
+def people_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every person with the time span in which it held.
+
+    A person's states are few, so one window per id orders them; a change that
+    repeats the current values extends the span.
+    """
+    start = read_table(spark, data_dir, "people").select(
+        *PEOPLE_COLUMNS, F.lit(INITIAL_COMMIT_TIME).alias("valid_from"))
+    changes = (read_table(spark, data_dir, "people_changes").where(F.col("id").isNotNull())
+               .groupBy("id", F.col("batch_time").alias("valid_from"))
+               .agg(F.max_by(F.struct("name", "age"), F.struct("batch_id", "change_id")).alias("state"))
+               .select("id", "state.name", "state.age", "valid_from"))
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    state = F.struct("name", "age")
+    spans = (start.unionByName(changes)
+             .withColumn("_before", F.lag(state).over(in_order))
+             .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(state)))
+    return (spans.withColumn("valid_to", F.lead("valid_from").over(in_order))
+            .select("id", "name", "age", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
+PEOPLE_VALIDITY_PERIODS_SQL = """
+WITH states AS (
+  SELECT id, name, age, TIMESTAMPTZ '2019-01-01 00:00:00+00' AS valid_from FROM people
+  UNION ALL
+  SELECT id, name, age, batch_time FROM people_changes WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, batch_time ORDER BY batch_id DESC, change_id DESC) = 1),
+spans AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY id ORDER BY valid_from)
+  QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR age IS DISTINCT FROM lag(age) OVER w)
+SELECT id, name, age, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) IS NULL AS is_current
+FROM spans
+"""

@@ -469,8 +469,8 @@ def price_deviation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return (joined.where(F.col("unit_price").isNotNull() & F.col("list_price").isNotNull()
                          & (F.col("unit_price") != F.col("list_price")))
             .select("order_number", "line_number", "item", "unit_price", "list_price",
-                    (F.lit(1.0) - F.col("unit_price").cast("double")
-                     / F.col("list_price").cast("double")).alias("discount")))
+                    (F.lit(1.0) - F.try_divide(F.col("unit_price").cast("double"),
+                                               F.col("list_price").cast("double"))).alias("discount")))
 
 
 PRICE_DEVIATION_LINES_SQL = """
@@ -483,17 +483,16 @@ WHERE l.unit_price IS NOT NULL AND p.list_price IS NOT NULL AND l.unit_price <>
 
 # ---------------------------------------------------------------- approximate reports
 
-def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str,
-                                      relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str, sketch_bits: int = 14) -> DataFrame:
     """Approximate distinct customers (normalised email) per order year.
 
-    HyperLogLog++ with a 1% standard error: each task keeps a fixed-size
-    sketch per year, so memory does not grow with the number of customers.
+    Each task keeps one HyperLogLog sketch of ``2 ** sketch_bits`` registers
+    per year (a standard error of 0.8% at 14), so memory does not grow with
+    the number of customers.
     """
     lines = sales_lines(spark, data_dir).where(F.col("email").isNotNull())
     return lines.groupBy(F.year("order_date").alias("order_year")).agg(
-        F.approx_count_distinct(normalized_email(), rsd=relative_error).cast("bigint")
-        .alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(normalized_email(), sketch_bits)).alias("approx_customers"),
         F.count(F.lit(1)).cast("bigint").alias("line_count"))
 
 
@@ -506,3 +505,96 @@ FROM order_lines
 WHERE email IS NOT NULL
 GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- customers and items over time
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active each month since their first order, by the month of that order.
+
+    Lines are reduced to one row per customer and month before anything else moves.
+    """
+    months = (sales_lines(spark, data_dir).where(F.col("email").isNotNull())
+              .select(normalized_email().alias("customer"), F.trunc("order_date", "month").alias("month")).distinct())
+    first = F.min("month").over(Window.partitionBy("customer"))
+    since = F.months_between("month", "cohort").cast("int")
+    active = (months.withColumn("cohort", first).groupBy("cohort", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # Every customer is active in the month of the first order.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since", "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH months AS (
+  SELECT DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS customer, date_trunc('month', order_date) AS month
+  FROM order_lines WHERE email IS NOT NULL),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY customer) AS cohort FROM months),
+active AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS n
+           FROM cohorts GROUP BY 1, 2)
+SELECT strftime(a.cohort, '%Y-%m') AS cohort_month, a.months_since, a.n AS active_customers, s.n AS cohort_size,
+       a.n / s.n AS retention
+FROM active a JOIN active s ON s.cohort = a.cohort AND s.months_since = 0
+"""
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items found in one order, with how much more often than by chance.
+
+    An order's distinct items are gathered first, so repeated lines cost nothing
+    and a row never holds more than the catalog's items.
+    """
+    orders = (sales_lines(spark, data_dir).groupBy("order_number")
+              .agg(F.array_sort(F.collect_set("item")).alias("items")))
+    holding = orders.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (orders.select("items", F.posexplode("items").alias("at", "item_a"))
+             .select("item_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("order_count")))
+    total = orders.agg(F.count(F.lit(1)).alias("total"))
+    return (pairs.join(holding.select(F.col("item").alias("item_a"), F.col("orders").alias("a")), "item_a")
+            .join(holding.select(F.col("item").alias("item_b"), F.col("orders").alias("b")), "item_b")
+            .join(F.broadcast(total))
+            .select("item_a", "item_b", "order_count",
+                    (F.col("order_count") * F.col("total") / (F.col("a").cast("double") * F.col("b"))).alias("lift")))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_number, item FROM order_lines),
+holding AS (SELECT item, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.item AS item_a, b.item AS item_b, count(*) AS n
+          FROM held a JOIN held b ON a.order_number = b.order_number AND a.item < b.item GROUP BY 1, 2)
+SELECT item_a, item_b, p.n AS order_count,
+       p.n * CAST((SELECT count(DISTINCT order_number) FROM order_lines) AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN holding a ON a.item = item_a JOIN holding b ON b.item = item_b
+"""
+
+
+def order_lines_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and numeric range of every column of the sales lines.
+
+    Values are counted as text, one row per column and value after a partial
+    aggregate, so a column with many distinct values is spread over all tasks.
+    """
+    lines = sales_lines(spark, data_dir)
+    names = lines.columns
+    values = (lines.select(*[F.col(c).cast("string") for c in names]).unpivot([], names, "column_name", "value")
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = values.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    numeric = ["line_number", "quantity", "unit_price", "tax"]
+    ranges = (lines.agg(*[f(F.col(c).cast("double")).alias(f"{f.__name__}_{c}") for c in numeric for f in (F.min, F.max, F.avg)])
+              .select(F.explode(F.array(*[F.struct(
+                  F.lit(c).alias("column_name"), F.col(f"min_{c}").alias("min_value"), F.col(f"max_{c}").alias("max_value"),
+                  F.col(f"avg_{c}").alias("mean_value")) for c in numeric])).alias("r")).select("r.*"))
+    return counts.join(F.broadcast(ranges), "column_name", "left")
+
+
+ORDER_LINES_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+    + (f"CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE), avg(CAST({c} AS DOUBLE))"
+       if c in ("line_number", "quantity", "unit_price", "tax") else "NULL, NULL, NULL") + " FROM order_lines"
+    for c in ("order_number", "line_number", "order_date", "customer_name", "email", "item", "quantity", "unit_price",
+              "tax", "source_file", "ingested_at"))

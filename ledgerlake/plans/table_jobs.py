@@ -8,8 +8,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlake.operators import files
 from ledgerlake.operators.versioned import SEQ, Commit, VersionedTable, to_micros
 from ledgerlake.session import workspace
 from ledgerlake.sources.tables import read_table
@@ -83,13 +83,15 @@ def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
                      committed_at=None, rows_per_task: int = 2_000_000) -> list[Commit]:
     """Append ``df`` as one version per distinct value of ``by``, written in one job.
 
-    Each slice lands in its own folder (``partitionBy``) and gets its own
-    commit record, in the order of the ``by`` values; the records are
-    published together.
+    Each slice lands in its own folder (``partitionBy``) of one batch, and each
+    version reads that batch up to its own slice, in the order of the ``by``
+    values; the commit records are published together. A table that doesn't
+    exist yet is created by its first slice.
     """
     spark = table.spark
-    snap = table.snapshot()
-    version0 = snap.commit.version + 1
+    base = table.snapshot().commit if table.exists() else None
+    schema = table.schema if base else T.StructType([T.StructField(f.name, f.dataType) for f in df.schema.fields])
+    version0 = base.version + 1 if base else 0
     copies = [f"_slice{i}" for i in range(len(by))]
     keyed = df.withColumns({k: F.col(c).cast("string") for c, k in zip(by, copies)})
     # One row per slice with its row count: version metadata, numbered on the driver.
@@ -102,24 +104,22 @@ def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
         [(*values, version0 + i, -(-counts[values] // rows_per_task)) for i, values in enumerate(slices)],
         ", ".join(f"{k} string" for k in copies) + f", {SEQ} bigint, _salts bigint")
     staged = keyed.join(F.broadcast(numbering), copies)
-    salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in snap.schema.fields]), F.col("_salts"))
+    salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields]), F.col("_salts"))
     # An explicit partition count: adaptive execution would otherwise coalesce a small
-    # shuffle into one task that writes every slice's folder in turn.
-    tasks = max(1, min(sum(-(-n // rows_per_task) for n in counts.values()),
-                       4 * spark.sparkContext.defaultParallelism))
+    # shuffle into one task that writes every slice's folder in turn. It follows the rows.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, -(-sum(counts.values()) // rows_per_task))
     staged = (staged.withColumn("_salt", salt).repartition(tasks, *copies, "_salt")
-              .select(*[F.col(f.name).cast(f.dataType) for f in snap.schema.fields], SEQ, *copies))
-    name, _ = table.write_batch(staged, version0, snap.schema, partition_by=copies)
-    commits, rows_after = [], snap.commit.rows_after or 0
+              .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], SEQ, *copies))
+    name, _ = table.write_batch(staged, version0, schema, partition_by=copies)
+    commits, rows_after = [], (base.rows_after or 0) if base else 0
     start = to_micros(committed_at) if committed_at is not None else max(
-        snap.commit.committed_at + 1, int(dt.datetime.now(dt.timezone.utc).timestamp() * 1e6))
+        base.committed_at + 1 if base else 0, int(dt.datetime.now(dt.timezone.utc).timestamp() * 1e6))
     for i, values in enumerate(slices):
         rows_after += counts[values]
-        relative = "/".join([name] + [files.partition_folder(k, v) for k, v in zip(copies, values)])
         commits.append(Commit(version=version0 + i, committed_at=start + i, operation="WRITE",
-                              schema=snap.schema.json(), key=snap.key,
+                              schema=schema.json(), key=base.key if base else None,
                               parameters={"mode": "Append", **dict(zip(by, values))},
-                              add=[{"path": relative, "kind": "data", "batch": name}],
+                              live=(base.live if base else []) + [{"path": name, "kind": "data", "upto": version0 + i}],
                               rows_after=rows_after))
     table.publish(commits)
     return commits
@@ -128,7 +128,7 @@ def append_in_slices(table: VersionedTable, df: DataFrame, by: list[str],
 def sales_table_of_small_appends(spark: SparkSession, data_dir: str) -> VersionedTable:
     """Sales lines appended one (source_file, order_date) at a time, one version each."""
     lines = read_table(spark, data_dir, "order_lines")
-    table = VersionedTable.create(spark, workspace(spark, "sales_appends"), schema=lines.schema)
+    table = VersionedTable(spark, workspace(spark, "sales_appends"))
     append_in_slices(table, lines, ["source_file", "order_date"])
     return table
 
@@ -144,6 +144,15 @@ def order_lines_compaction(spark: SparkSession, data_dir: str,
 ORDER_LINES_COMPACTION_SQL = "SELECT * FROM order_lines"
 
 
+def order_lines_compaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files of the small-append sales table before and after its compaction, with their versions."""
+    table = sales_table_of_small_appends(spark, data_dir)
+    before = table.latest_version()
+    after = table.compact().version
+    rows = [(stage, version, len(table.data_files(version))) for stage, version in (("before", before), ("after", after))]
+    return spark.createDataFrame(rows, "stage string, version bigint, file_count bigint")
+
+
 # ------------------------------------------------------------------ file inventory
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> str:

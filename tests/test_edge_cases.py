@@ -259,26 +259,114 @@ def test_text_discount_matches_ids_exactly(spark):
     assert out[2][1] == "n/a" and out[3][1] == "5" and out[4][1] == "1.5" and out[5][1] is None
 
 
-def test_log_checkpoints_give_the_same_versions(spark, tmp_path):
-    from ledgerlake.operators import versioned
+def test_slices_share_a_batch_and_keep_their_versions(spark, tmp_path):
     from ledgerlake.plans.table_jobs import append_in_slices
 
-    # Made-up rows: slice k holds k rows, so version k adds k rows.
-    rows = [(k * 1000 + i, f"p{k}", k) for k in range(1, 151) for i in range(k)]
+    # Made-up rows: slice k holds k rows, so each version adds as many as its slice has.
+    rows = [(k * 1000 + i, f"p{k}", k) for k in range(1, 41) for i in range(k)]
     df = spark.createDataFrame(rows, PEOPLE)
-    table = VersionedTable.create(spark, str(tmp_path / "t"), schema=PEOPLE)
-    append_in_slices(table, df.where("age <= 120"), ["age"])
-    append_in_slices(table, df.where("age > 120"), ["age"])
-    checkpoints = sorted(e.path.rsplit("/", 1)[-1] for e in
-                         versioned.files.list_dir(spark, f"{table.root}/_history/{versioned.CHECKPOINT_DIR}"))
-    # The first publish crosses version 100, the second (121 to 150) crosses nothing.
-    assert checkpoints == [f"{120:020d}.json"]
-    # Slices are numbered in text order of the age, so compare against the recorded sizes.
-    for commit in table.commits()[::37] + [table.commits()[-1]]:
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    append_in_slices(table, df.where("age <= 30"), ["age"])
+    append_in_slices(table, df.where("age > 30"), ["age"])
+    assert table.latest_version() == 39 and len(table.commits()[-1].live) == 2
+    for commit in table.commits()[::13] + [table.commits()[-1]]:
         assert table.read(version=commit.version).count() == commit.rows_after
     assert table.read().count() == len(rows)
-    # The history listing reads only commit records, not the checkpoint folder.
-    assert table.history().count() == 151 and table.readable_versions().where("readable").count() == 151
+    assert table.history().count() == 40 and table.readable_versions().where("readable").count() == 40
+    # An update leaves most files as entries of their own; all of them stay in the listing.
+    files_before = len(table.data_files())
+    table.update(F.col("age") == 7, {"name": F.lit("seven")})
+    assert len(table.data_files()) == files_before
+    assert table.read().where("name = 'seven'").count() == 7
+
+
+def test_a_write_from_an_old_version_is_refused(spark, tmp_path, monkeypatch):
+    people = spark.createDataFrame([(1, "a", 1)], PEOPLE)
+    table = VersionedTable.create(spark, str(tmp_path / "t"), people, key=["id"])
+    other, write = VersionedTable(spark, table.root), VersionedTable.write_batch
+
+    def merge_meanwhile(self, *args, **kwargs):
+        if self is table:
+            other.merge(spark.createDataFrame([(2, "b", 2)], PEOPLE), ["id"])
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "write_batch", merge_meanwhile)
+    with pytest.raises(VersionError):
+        table.compact()
+    assert sorted(r.id for r in table.read().collect()) == [1, 2]
+
+
+def test_compaction_leaves_large_files(spark, tmp_path):
+    table = VersionedTable.create(spark, str(tmp_path / "t"), spark.range(50_000).selectExpr(
+        "id", "uuid() AS name", "1 AS age").coalesce(1))
+    large = {p for p, _ in table.data_files()}
+    for i in range(3):
+        table.append(spark.createDataFrame([(i, "x", i)], PEOPLE))
+    table.compact(target_file_bytes=100_000)
+    assert large < {p for p, _ in table.data_files()} and len(table.data_files()) == 2
+    assert table.read().count() == 50_003
+
+
+def test_change_batches_can_be_repeated(spark, tmp_path, monkeypatch):
+    from ledgerlake.plans.people_jobs import apply_change_batches
+
+    # Made-up changes of one person in three batches.
+    changes = spark.createDataFrame(
+        [(i, i, dt.datetime(2020, i, 1), 1 if i < 4 else None, f"v{i}", i) for i in range(1, 5)],
+        "change_id long, batch_id long, batch_time timestamp, id long, name string, age int")
+    table = VersionedTable.create(spark, str(tmp_path / "t"), spark.createDataFrame([(1, "v0", 0)], PEOPLE), key=["id"],
+                                  committed_at=dt.datetime(2019, 1, 1))
+    with monkeypatch.context() as broken:
+        broken.setattr(VersionedTable, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            apply_change_batches(table, changes.where("batch_id <> 2"))
+    assert apply_change_batches(table, changes.where("batch_id <> 2")).count() == 3
+    assert apply_change_batches(table, changes.where("batch_id = 1")).count() == 0  # the oldest batch again
+    with pytest.raises(VersionError):
+        apply_change_batches(table, changes.where("batch_id = 2"))  # a late one
+    assert [tuple(r) for r in table.read().collect()] == [(1, "v3", 3)]
+    assert [r.name for r in table.read(timestamp=dt.datetime(2020, 2, 15)).collect()] == ["v1"]
+
+
+def test_a_named_table_opens_without_its_root(spark, tmp_path):
+    schema = f"named_{uuid.uuid4().hex[:6]}"
+    catalog.create_schema(spark, schema, location=str(tmp_path / "db"))
+    catalog.create_versioned_table(spark, f"{schema}.people", data=spark.createDataFrame([(1, "a", 1)], PEOPLE), key=["id"])
+    table = catalog.open_versioned(spark, f"{schema}.people")
+    table.merge(spark.createDataFrame([(1, "A", 2)], PEOPLE), ["id"])
+    assert table.kind == "MANAGED" and table.history().count() == 2
+    assert [r.name for r in spark.table(f"{schema}.people").collect()] == ["A"]
+    assert [r.name for r in table.read(version=0).collect()] == ["a"]
+    catalog._CREATED_ROOTS.clear()  # as in another process, which leaves the files
+    catalog.drop_table(spark, f"{schema}.people")
+    catalog.create_versioned_table(spark, f"{schema}.people", schema=spark.createDataFrame([], PEOPLE).schema)
+    assert spark.table(f"{schema}.people").count() == 0
+
+
+def test_long_quoted_fields_load(spark, tmp_path):
+    from ledgerlake.sources.landing import load_sales_files
+
+    # Made-up order lines; the second's quotes don't balance.
+    folder = tmp_path / "landing" / "sales" / "2020"
+    folder.mkdir(parents=True)
+    name = 'a ""b"", ' * 12_000
+    (folder / "x.csv").write_text(f'SO1,1,2020-01-02,"{name}",e,i,1,2.5,0.1\nSO1,2,2020-01-02,"x" y,e,i,1,2.5,0.1\n')
+    loaded = load_sales_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert loaded.valid.first().customer_name == name.replace('""', '"')
+    assert [r.file_line for r in loaded.quarantine.collect()] == [2]
+
+
+def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path):
+    path = tmp_path / "f.txt"
+    path.write_text("".join(f"{i}\n" for i in range(1, 30_001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        lines = read_lines(spark, str(path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+        assert lines.count() == 30_000 and lines.where("CAST(line AS bigint) <> line_number").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_named_table_over_a_batch_shared_by_versions(spark, tmp_path):
@@ -289,8 +377,8 @@ def test_named_table_over_a_batch_shared_by_versions(spark, tmp_path):
     # Made-up people and two change batches; both batches land in one written batch.
     base = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], PEOPLE)
     changes = spark.createDataFrame(
-        [(10, 1, dt.datetime(2020, 1, 1), 2, "B", 20), (11, 1, dt.datetime(2020, 1, 1), 3, "c", 30),
-         (12, 2, dt.datetime(2020, 1, 2), 3, "C", None)],
+        [(10, 1, dt.datetime(2100, 1, 1), 2, "B", 20), (11, 1, dt.datetime(2100, 1, 1), 3, "c", 30),
+         (12, 2, dt.datetime(2100, 1, 2), 3, "C", None)],
         "change_id long, batch_id long, batch_time timestamp, id long, name string, age int")
     named = catalog.create_versioned_table(spark, f"{schema}.people", data=base, key=["id"])
     apply_change_batches(named.table, changes)
@@ -323,17 +411,6 @@ def test_update_rewrites_only_files_with_a_match(spark, tmp_path):
         table.read(version=0)
 
 
-def test_line_numbering_never_shuffles_the_lines(spark, tmp_path):
-    path = tmp_path / "f.txt"
-    path.write_text("a\nb\nc\n")
-    plan = read_lines(spark, str(path))._jdf.queryExecution().executedPlan().toString()
-    # Every hash exchange feeds the small per-split table, which is broadcast; the lines never move.
-    assert "BroadcastHashJoin" in plan
-    broadcast_at = plan.index("BroadcastExchange")
-    shuffles = [i for i in range(len(plan)) if plan.startswith("Exchange hashpartitioning", i)]
-    assert shuffles and all(i > broadcast_at for i in shuffles)
-
-
 def test_update_reaches_rows_inserted_by_a_merge(spark, tmp_path):
     # Made-up rows; id 3 lands in the merge's own data folder.
     table = VersionedTable.create(spark, str(tmp_path / "t"),

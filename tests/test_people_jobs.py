@@ -18,6 +18,8 @@ CASES = [
     (pj.people_history_latest, pj.PEOPLE_HISTORY_LATEST_SQL),
     (pj.people_as_of_version, pj.PEOPLE_AS_OF_VERSION_SQL),
     (pj.people_as_of_time, pj.PEOPLE_AS_OF_TIME_SQL),
+    (pj.people_strict_insert, pj.PEOPLE_STRICT_INSERT_SQL),
+    (pj.people_validity_periods, pj.PEOPLE_VALIDITY_PERIODS_SQL),
 ]
 
 

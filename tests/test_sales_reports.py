@@ -37,6 +37,9 @@ CASES = [
     (sq.quantity_sum_per_item, sq.QUANTITY_SUM_PER_ITEM_SQL),
     (sq.lines_and_customers_sql, sq.LINES_AND_CUSTOMERS_SQL_SQL),
     (sr.orders_per_year, sr.ORDERS_PER_YEAR_SQL),
+    (sr.customer_retention_cohorts, sr.CUSTOMER_RETENTION_COHORTS_SQL),
+    (sr.items_bought_together, sr.ITEMS_BOUGHT_TOGETHER_SQL),
+    (sr.order_lines_profile, sr.ORDER_LINES_PROFILE_SQL),
 ]
 
 
