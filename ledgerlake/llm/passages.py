@@ -165,9 +165,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     several = _band_rows(docs).groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     found = written(_colliding(docs, _filter_of(several)), "paragraphs")
 
-    in_band = found.dropDuplicates(["unit"]).select(F.explode("bands").alias("band"), "unit", "text")
+    # Only bands that hold different paragraphs need a look at their texts.
+    in_band = found.select(F.explode("bands").alias("band"), "unit")
     differing = in_band.groupBy("band").agg(F.min("unit").alias("a"), F.max("unit").alias("b")).where("a < b")
-    links = in_band.join(differing.select("band"), "band").groupBy("band").applyInArrow(
+    members = in_band.join(differing.select("band"), "band").distinct()
+    own_text = found.groupBy("unit").agg(F.min("text").alias("text"))
+    links = own_text.join(members, "unit").groupBy("band").applyInArrow(
         lambda rows: _similar(rows.select(["unit", "text"])), "a bigint, b bigint")
     named = (found.select("unit", "doc_id", "start", "stop")
              .join(components(links).withColumnRenamed("node", "unit"), "unit", "left")
