@@ -37,7 +37,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, split_pattern: str,
-                 encode_pieces: Callable[[list[str]], list[bytes]], cache_size: int = 250_000):
+                 encode_pieces: Callable[[list[str]], list[bytes]], cache_size: int = 1_000_000):
         self._tokenizer = tokenizer
         self._split = regex.compile(split_pattern).findall
         self._encode_pieces = encode_pieces
