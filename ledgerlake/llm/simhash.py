@@ -3,9 +3,14 @@
 A vantage-point tree halves a set of fingerprints by their Hamming distance to
 one of them. A fingerprint within ``reach`` bits of another lies on the same
 side, or both lie near the boundary: by the triangle inequality their distances
-to the vantage point differ by at most ``reach``. The top of one tree deals the
-fingerprints to shards; each shard holds a tree of its own and is also asked for
-the neighbours of fingerprints of other shards that lie near its boundaries.
+to the vantage point differ by at most ``reach``.
+
+Distances between 64-bit fingerprints lie so close together that most would be
+near some boundary. So the bits are split into parts, and each part has a small
+tree that deals the fingerprints to shards by their distance in that part alone.
+Two fingerprints within ``reach`` bits differ by at most ``reach / parts`` in one
+of the parts; there they share a shard, or one lies that near the boundary and
+is asked for in the other's shard. Each shard holds a tree over all 64 bits.
 """
 
 from __future__ import annotations
@@ -25,9 +30,12 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 #: Fingerprints at home in one shard, about.
 SHARD_POINTS = 16_384
-#: Fingerprints for each shard in the sample that the dealing tree is fitted on.
+#: Fingerprints for each shard in the sample that the dealing trees are fitted on.
 #: The sample decides only how even the shards are, never which links are found.
 SAMPLE_POINTS = 64
+#: Parts that the bits are split into. With more parts than ``reach`` no
+#: boundaries overlap, and each fingerprint is in exactly one shard for each part.
+PARTS = 5
 #: Fingerprints that a leaf of a shard's tree compares one by one.
 LEAF_POINTS = 256
 
@@ -161,30 +169,37 @@ def _links(reach: int):
     return run
 
 
-def near_links(points: DataFrame, reach: int = MAX_DISTANCE) -> DataFrame:
+def near_links(points: DataFrame, reach: int = MAX_DISTANCE, parts: int = PARTS) -> DataFrame:
     """Links (a, b) between nodes that connect all fingerprints within
     ``reach`` bits: groups are linked along a tree, not pair by pair.
     ``points`` (node, bits) must not repeat bits; read it from storage."""
     spark = points.sparkSession
-    shards = max(1, round(points.count() / SHARD_POINTS))
-    sample = points.select("bits").orderBy(F.xxhash64("bits")).limit(SAMPLE_POINTS * shards).collect()
-    top = VantageTree(np.array([r.bits for r in sample], np.int64).view(np.uint64), SAMPLE_POINTS)
-    count, shared = len(top.leaves), spark.sparkContext.broadcast(top)
+    every = SHARD_POINTS // SAMPLE_POINTS
+    sample = (points.where(F.pmod(F.xxhash64("bits"), F.lit(every)) == 0).select("bits").toArrow()
+              .column("bits").to_numpy().view(np.uint64))
+    masks = [np.uint64(sum(1 << bit for bit in range(part, 64, parts))) for part in range(parts)]
+    trees = [VantageTree(sample & mask, SAMPLE_POINTS) for mask in masks]
+    firsts = np.cumsum([0] + [len(tree.leaves) for tree in trees]).tolist()
+    shared = spark.sparkContext.broadcast(trees)
 
     def deal(batches):
         for batch in batches:
             bits, nodes = batch.column("bits").to_numpy().view(np.uint64), batch.column("node").to_numpy()
-            home = np.empty(len(bits), np.int32)
-            for leaf, own in shared.value.visits(bits, 0):
-                home[own] = leaf
-            for leaf, own in shared.value.visits(bits, reach):
-                own = own[home[own] <= leaf]  # of two shards, the later one is asked
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(own), leaf, np.int32)), pa.array(home[own] == leaf),
-                     pa.array(nodes[own]), pa.array(bits[own].view(np.int64))], ["shard", "home", "node", "bits"])
+            for first, mask, tree in zip(firsts, masks, shared.value):
+                home = np.empty(len(bits), np.int32)
+                for leaf, own in tree.visits(bits & mask, 0):
+                    home[own] = leaf
+                dealt = [(leaf, own[home[own] <= leaf])  # of two shards, the later one is asked
+                         for leaf, own in tree.visits(bits & mask, reach // parts)]
+                if dealt:
+                    leaves = np.repeat([leaf for leaf, _ in dealt], [len(own) for _, own in dealt])
+                    own = np.concatenate([own for _, own in dealt])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(first + leaves, pa.int32()), pa.array(home[own] == leaves), pa.array(nodes[own]),
+                         pa.array(bits[own].view(np.int64))], ["shard", "home", "node", "bits"])
 
     return (points.select("node", "bits").mapInArrow(deal, "shard int, home boolean, node bigint, bits bigint")
-            .repartitionById(count, F.col("shard")).sortWithinPartitions(F.desc("home"))
+            .repartitionById(firsts[-1], F.col("shard")).sortWithinPartitions(F.desc("home"))
             .mapInArrow(_links(reach), "a bigint, b bigint"))
 
 
