@@ -84,12 +84,13 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker for each core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     letters = byte_letters()
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
     model, pattern = tokenizer.model, json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
         spelled = (p if p.isascii() and p.isalnum() else p.encode().decode("latin-1").translate(letters)
                    for p in pieces)
-        return [np.array([t.id for t in model.tokenize(p)], "<u4").tobytes() for p in spelled]
+        return [b"".join([packed[t.id] for t in model.tokenize(p)]) for p in spelled]
 
     return TextEncoder(tokenizer, pattern, encode_pieces)
 

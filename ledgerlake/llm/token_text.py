@@ -52,11 +52,11 @@ class TextEncoder:
         """The ids of each text."""
         split = [_WORDS.findall(t) if _SEPARATORS.search(t) else t.split() for t in texts]
         known = self._words
-        missing = {w for words in split for w in words if w not in known}
+        missing = set().union(*split).difference(known)
         if missing:
             if len(known) + len(missing) > self._size:
                 known.clear()
-                missing = {w for words in split for w in words}
+                missing = set().union(*split)
             self._learn(list(missing))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
@@ -76,9 +76,7 @@ class TextEncoder:
         if "<" in word and len(parts := self._special_split(word)) > 1:
             return [p for part in parts if part
                     for p in ([part] if part in self._special else self._pieces_of(part))]
-        if word.isascii():
-            return self._split(word.lower())
-        word = self._tokenizer.normalizer.normalize_str(word)
+        word = word.lower() if word.isascii() else self._tokenizer.normalizer.normalize_str(word)
         if _LATIN.fullmatch(word):
-            return self._split(word)
+            return [word] if word.isalpha() else self._split(word)
         return [word[a:b] for _, (a, b) in self._tokenizer.pre_tokenizer.pre_tokenize_str(word)]
