@@ -251,7 +251,7 @@ def schema_location(spark: SparkSession, schema: str) -> str:
 
 def create_versioned_table(spark: SparkSession, name: str, schema: T.StructType | None = None,
                            data: DataFrame | None = None, location: str | None = None,
-                           key: list[str] | None = None) -> NamedVersionedTable:
+                           key: list[str] | None = None, committed_at=None) -> NamedVersionedTable:
     """Create a named versioned table: managed under its schema's folder, or external at ``location``."""
     if spark.catalog.tableExists(name):
         raise FileExistsError(f"table {name} already exists")
@@ -264,7 +264,7 @@ def create_versioned_table(spark: SparkSession, name: str, schema: T.StructType
         kind = "MANAGED"
     else:
         kind = "EXTERNAL"
-    table = VersionedTable.create(spark, location, data=data, schema=schema, key=key)
+    table = VersionedTable.create(spark, location, data=data, schema=schema, key=key, committed_at=committed_at)
     if kind == "MANAGED":
         _CREATED_ROOTS.add(table.root)
     named = NamedVersionedTable(spark, name, table, kind)

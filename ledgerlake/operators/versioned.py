@@ -275,6 +275,10 @@ class VersionedTable:
         snap = self.snapshot(version, timestamp)
         return self._resolved(snap).drop(SEQ)
 
+    def read_written_after(self, since: int, version: int | None = None) -> DataFrame:
+        """The rows of ``version`` that were written or rewritten after version ``since``."""
+        return self._resolved(self.snapshot(version)).where(F.col(SEQ) > since).drop(SEQ)
+
     #: The commit-record fields the history shows, as Spark reads them from JSON.
     _HISTORY_SCHEMA = T.StructType([
         T.StructField("version", T.LongType()),

@@ -21,6 +21,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake import catalog
 from ledgerlake.operators import files
 from ledgerlake.operators.changes import SchemaMismatch, latest_per_key, values_frame
 from ledgerlake.operators.versioned import KIND, SEQ, Commit, VersionedTable, VersionError, to_micros
@@ -510,3 +511,55 @@ SELECT id, name, age, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER B
        lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) IS NULL AS is_current
 FROM spans
 """
+
+
+# ------------------------------------------------------------------ a table known by name
+
+NAMED_SCHEMA, NAMED_TABLE = "people_registry", "people_registry.people"
+
+
+def changed_people(table: VersionedTable, from_version: int = 0, to_version: int | None = None) -> DataFrame:
+    """People who differ between two versions, with old and new values.
+
+    Only rows written after ``from_version`` are looked up in it, so the cost
+    of the join follows the changes, not the table.
+    """
+    to_version = table.latest_version() if to_version is None else to_version
+    if to_version < from_version:
+        raise VersionError(f"version {to_version} is before version {from_version}")
+    old = table.read(from_version).select("id", F.struct("name", "age").alias("old"))
+    new = table.read_written_after(from_version, to_version).select("id", F.struct("name", "age").alias("new"))
+    return (new.join(old, "id", "left").where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("new")))
+            .select("id", F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change"),
+                    F.col("old.name").alias("old_name"), F.col("old.age").alias("old_age"),
+                    F.col("new.name").alias("new_name"), F.col("new.age").alias("new_age")))
+
+
+def people_named_table_diff(spark: SparkSession, data_dir: str, from_version: int = 0,
+                            to_version: int | None = None) -> DataFrame:
+    """Saves ``people`` under a name, merges every change batch into the table
+    of that name, and lists who changed between two of its versions.
+
+    Replaces the table that an earlier run left under the name; a table of
+    another kind there is an error.
+    """
+    catalog.work_schema(spark, NAMED_SCHEMA, workspace(spark, NAMED_SCHEMA))
+    if catalog.table_exists(spark, NAMED_TABLE):
+        catalog.drop_table(spark, catalog.open_versioned(spark, NAMED_TABLE).name)
+    catalog.create_versioned_table(spark, NAMED_TABLE, key=KEY, committed_at=INITIAL_COMMIT_TIME,
+                                   data=read_table(spark, data_dir, "people").select(*PEOPLE_COLUMNS))
+    merged = catalog.open_versioned(spark, NAMED_TABLE)
+    apply_change_batches(merged.table, read_table(spark, data_dir, "people_changes"))
+    merged.refresh()
+    return changed_people(catalog.open_versioned(spark, NAMED_TABLE).table, from_version, to_version)
+
+
+PEOPLE_NAMED_TABLE_DIFF_SQL = """
+WITH latest AS (
+  SELECT id, name, age FROM people_changes WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_time DESC, batch_id DESC, change_id DESC) = 1)
+SELECT l.id, CASE WHEN p.id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       p.name AS old_name, p.age AS old_age, l.name AS new_name, l.age AS new_age
+FROM latest l LEFT JOIN people p USING (id)
+WHERE p.id IS NULL OR p.name IS DISTINCT FROM l.name OR p.age IS DISTINCT FROM l.age
+"""

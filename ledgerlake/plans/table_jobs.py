@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions import normalized_email
 from ledgerlake.operators.versioned import SEQ, Commit, VersionedTable, to_micros
 from ledgerlake.session import workspace
 from ledgerlake.sources.tables import read_table
@@ -153,6 +154,49 @@ def order_lines_compaction_files(spark: SparkSession, data_dir: str) -> DataFram
     return spark.createDataFrame(rows, "stage string, version bigint, file_count bigint")
 
 
+# ------------------------------------------------------------------ erasure of personal data
+
+#: Customers whose last order is older than this are erased.
+ERASURE_CUTOFF = dt.date(2020, 7, 1)
+PERSONAL_COLUMNS = ("customer_name", "email")
+
+
+def erase_inactive_customers(table: VersionedTable, cutoff: dt.date = ERASURE_CUTOFF) -> None:
+    """Sets name and email to null in all lines of customers without an order
+    since ``cutoff``, as a new version, and deletes the versions before it.
+
+    A customer is the email without surrounding white space, in lower case.
+    Lines without an email stay as they are. Old files are deleted at once,
+    whatever the retention, since they hold what must go.
+    """
+    lines = table.read().withColumn("_customer", normalized_email())
+    gone = (lines.where("_customer IS NOT NULL").groupBy("_customer").agg(F.max("order_date").alias("_latest"))
+            .where(F.col("_latest") < F.lit(cutoff)))
+    stays = F.col("_latest").isNull()
+    table.overwrite(lines.join(gone, "_customer", "left").select(
+        *(F.when(stays, F.col(c)).alias(c) if c in PERSONAL_COLUMNS else c for c in lines.columns if c != "_customer")),
+        parameters={"erased_before": cutoff})
+    table.vacuum(retention_hours=0, check_retention=False)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, cutoff: dt.date = ERASURE_CUTOFF) -> DataFrame:
+    """The sales lines after the erasure of customers without orders since ``cutoff``."""
+    table = VersionedTable.create(spark, workspace(spark, "sales_erasure"), read_table(spark, data_dir, "order_lines"))
+    erase_inactive_customers(table, cutoff)
+    return table.read()
+
+
+CUSTOMER_ERASURE_SQL = """
+WITH lines AS (SELECT *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS customer FROM order_lines),
+gone AS (SELECT customer FROM lines WHERE customer IS NOT NULL GROUP BY customer
+         HAVING max(order_date) < DATE '2020-07-01')
+SELECT * EXCLUDE (customer) REPLACE (
+  CASE WHEN customer IN (FROM gone) THEN NULL ELSE customer_name END AS customer_name,
+  CASE WHEN customer IN (FROM gone) THEN NULL ELSE email END AS email)
+FROM lines
+"""
+
+
 # ------------------------------------------------------------------ file inventory
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> str:

@@ -20,6 +20,7 @@ CASES = [
     (pj.people_as_of_time, pj.PEOPLE_AS_OF_TIME_SQL),
     (pj.people_strict_insert, pj.PEOPLE_STRICT_INSERT_SQL),
     (pj.people_validity_periods, pj.PEOPLE_VALIDITY_PERIODS_SQL),
+    (pj.people_named_table_diff, pj.PEOPLE_NAMED_TABLE_DIFF_SQL),
 ]
 
 
@@ -92,3 +93,23 @@ def test_no_change_batches_leave_the_table_as_it_is(spark, small_dir):
     assert pj.apply_change_batches(table, changes).count() == 0
     people = spark.read.parquet(f"{small_dir}/people.parquet")
     assert table.latest_version() == 0 and table.read().count() == people.count()
+
+
+def test_changes_between_versions_turn_one_into_the_other(spark, small_dir):
+    table, _ = pj.run_upsert_job(spark, small_dir)
+    old, new = (table.read(v).toPandas().set_index("id") for v in (1, 3))
+    changes = pj.changed_people(table, 1, 3).toPandas().set_index("id")
+    assert set(changes.index[changes["change"] == "inserted"]) == set(new.index) - set(old.index)
+    applied = {**{i: tuple(r) for i, r in old.astype(str).iterrows()},
+               **{i: tuple(r) for i, r in changes[["new_name", "new_age"]].astype(str).iterrows()}}
+    assert set(applied) == set(new.index)
+    assert {i: r[0] for i, r in applied.items()} == new["name"].astype(str).to_dict()
+    assert pj.changed_people(table, 2, 2).count() == 0
+    with pytest.raises(VersionError):
+        pj.changed_people(table, 3, 1)
+
+
+def test_named_table_is_replaced_by_a_second_run(spark, small_dir):
+    first = pj.people_named_table_diff(spark, small_dir).count()
+    assert pj.people_named_table_diff(spark, small_dir).count() == first
+    assert spark.table(pj.NAMED_TABLE).exceptAll(pj.people_upsert_job(spark, small_dir)).count() == 0

@@ -4,11 +4,13 @@ from ledgerlake import catalog
 from ledgerlake.operators.versioned import VersionError
 from ledgerlake.plans import catalog_jobs as cj
 from ledgerlake.plans import table_jobs as tj
+from ledgerlake.session import workspace
 
 CASES = [
     (tj.product_price_update, tj.PRODUCT_PRICE_UPDATE_SQL),
     (tj.products_version_zero, tj.PRODUCTS_VERSION_ZERO_SQL),
     (tj.dataset_append_slices, tj.DATASET_APPEND_SLICES_SQL),
+    (tj.customer_erasure, tj.CUSTOMER_ERASURE_SQL),
     (cj.order_warehouse_load, cj.ORDER_WAREHOUSE_LOAD_SQL),
     (cj.create_schema_and_table, cj.CREATE_SCHEMA_AND_TABLE_SQL),
     (cj.use_schema_resolution, cj.USE_SCHEMA_RESOLUTION_SQL),
@@ -77,3 +79,22 @@ def test_reregistered_table_history_and_version_zero(spark, sf_dir):
     products = spark.read.parquet(f"{sf_dir}/products.parquet")
     v0 = table.read(version=0)
     assert v0.exceptAll(products).count() == 0 and products.exceptAll(v0).count() == 0
+
+
+def test_erased_customers_are_in_no_file_of_the_table(spark, small_dir):
+    from ledgerlake.functions import normalized_email
+    from ledgerlake.operators.versioned import VersionedTable
+
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    table = VersionedTable.create(spark, workspace(spark, "erasure_test"), lines)
+    tj.erase_inactive_customers(table)
+    latest = lines.groupBy(normalized_email().alias("customer")).agg({"order_date": "max"}).toDF("customer", "latest")
+    gone = latest.where("latest < '2020-07-01'")
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{table.root}/data")
+    assert gone.count() > 0 and stored.count() == lines.count()
+    assert stored.join(gone, normalized_email() == gone["customer"], "left_semi").count() == 0
+    with pytest.raises(VersionError):
+        table.read(version=0)
+    before = sorted(map(str, table.read().collect()))
+    tj.erase_inactive_customers(table)  # once more changes nothing
+    assert sorted(map(str, table.read().collect())) == before
