@@ -27,10 +27,26 @@ def test_each_speaker_sees_the_dialogue_as_the_assistant(spark):
          (2, 0, "system", "Alone"), (3, None, None, "lost"), (None, 0, "ann", "x"), (4, 0, "u", "a"), (4, 300, "u", "b")],
         "conv_id long, turn int, role string, text string")
     rows = {(r.conv_id, r.part, r.speaker): r for r in chat.perspectives(turns).collect()}
-    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob"), (3, None, "unknown"), (None, None, "ann"), (4, 0, "u"), (4, 1, "u")}
+    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob"), (3, None, "unknown"), (None, None, "ann"), (4, 0, "u")}
     ann, bob = rows[1, 0, "ann"], rows[1, 0, "bob"]
     assert ann.text == ("<|turn|>system\nBe kind.<|end|>\n<|turn|>assistant\nHello<|end|>\n"
                         "<|turn|>user name=bob\nHi é<|end|>\n<|turn|>assistant\n<|end|>\n")
     assert [ann.text[a:b] for a, b in ann.learn] == ["Hello<|end|>", "<|end|>"]
     assert [bob.text[a:b] for a, b in bob.learn] == ["Hi é<|end|>"]
     assert chat.perspectives(turns.limit(0)).count() == 0
+
+
+def test_later_windows_keep_instructions_and_context(spark):
+    # Turns made up for the test; their numbers have gaps.
+    said = [("system", "Be kind."), *((("ann", "bob")[i % 2], f"t{i}") for i in range(1, 12))]
+    said[9] = ("system", "Be brief.")
+    turns = spark.createDataFrame([(c, 1000 * i, *s) for c in (1, 2) for i, s in enumerate(said)],
+                                  "conv_id long, turn int, role string, text string")
+    rows = {(r.conv_id, r.part, r.speaker): r for r in chat.perspectives(turns, window_turns=3, context_turns=1).collect()}
+    assert set(rows) == {(c, p, s) for c in (1, 2) for p in range(4) for s in ("ann", "bob")}
+    shown = {p: [t.split("\n", 1)[1].removesuffix("<|end|>\n") for t in rows[1, p, "ann"].text.split("<|turn|>")[1:]]
+             for p in range(4)}
+    assert shown == {0: ["Be kind.", "t1", "t2"], 1: ["Be kind.", "t2", "t3", "t4", "t5"],
+                     2: ["Be kind.", "t5", "t6", "t7", "t8"], 3: ["Be kind.", "t8", "Be brief.", "t10", "t11"]}
+    learnt = [r.text[a:b].removesuffix("<|end|>") for k, r in rows.items() if k[0] == 2 for a, b in r.learn]
+    assert sorted(learnt) == sorted(t for role, t in said if role != "system")
