@@ -157,7 +157,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``start`` and ``stop`` count white-space separated words. ``removed`` is
     false where the passage occurs first, in the document with the smallest
     doc_id; removing the others leaves one copy of everything. ``component_id``
-    is a number that repeats of one passage have in common. Case and white
+    is a number that repeats of one passage have in common, and with them all
+    passages that share a paragraph, directly or through others. Case and white
     space make no difference. Documents without repeats, with null or empty
     texts or with a null doc_id have no rows; rows that repeat a doc_id count as
     one document.
@@ -182,8 +183,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Adjacent repeats make one passage. A window holds the paragraphs of one document.
     in_order = Window.partitionBy("doc_id", "removed").orderBy("start", "stop")
     fresh = F.coalesce((F.col("start") != F.lag("stop").over(in_order)).cast("int"), F.lit(1))
-    return (repeats.withColumn("fresh", fresh).withColumn("passage", F.sum("fresh").over(in_order))
-            .groupBy("doc_id", "removed", "passage")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("component_id").alias("component_id"))
-            .where(F.col("stop") - F.col("start") >= MIN_WORDS)
-            .select("doc_id", "start", "stop", "component_id", "removed"))
+    merged = written(repeats.withColumn("fresh", fresh).withColumn("passage", F.sum("fresh").over(in_order))
+                     .groupBy("doc_id", "removed", "passage")
+                     .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
+                          F.collect_set("component_id").alias("parts"))
+                     .where(F.col("stop") - F.col("start") >= MIN_WORDS)
+                     .withColumn("least", F.array_min("parts")), "passages")
+
+    # Copies may differ in their outermost paragraphs, so those that share any get one id.
+    whole = components(merged.where(F.size("parts") > 1).select(F.col("least").alias("a"), F.explode("parts").alias("b")))
+    return (merged.join(whole, merged["least"] == whole["node"], "left")
+            .select("doc_id", "start", "stop", F.coalesce("component", "least").alias("component_id"), "removed"))

@@ -65,6 +65,15 @@ def test_shared_passages(documents):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_passage_share_an_id(documents):
+    rows = [(10 * n + i, " ".join(prose(1000 + 10 * n + i, 30) + prose(500 + n, 60) + prose(2000 + 10 * n + i, 30)))
+            for n in range(12) for i in range(10)]
+    ids = {}
+    for r in passages.repeated_passages(documents(*rows)).collect():
+        ids.setdefault(r.doc_id // 10, set()).add(r.component_id)
+    assert [len(ids[n]) for n in range(12)] == [1] * 12 and len(set.union(*ids.values())) == 12
+
+
 def test_nearly_equal_paragraphs_are_linked():
     import pyarrow as pa
 
