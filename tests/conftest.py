@@ -72,11 +72,11 @@ def _norm(value):
     return value
 
 
-def normalized_rows(rows) -> Counter:
+def _normalized_rows(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def duckdb_rows(sql: str, data_dir: str):
+def _duckdb_rows(sql: str, data_dir: str):
     import duckdb
 
     con = duckdb.connect()
@@ -86,18 +86,30 @@ def duckdb_rows(sql: str, data_dir: str):
     return con.execute(sql).fetchall()
 
 
+@pytest.fixture(scope="session")
+def normalized_rows():
+    """``normalized_rows(rows)`` counts equal rows, floats to 9 digits."""
+    return _normalized_rows
+
+
+@pytest.fixture(scope="session")
+def duckdb_rows():
+    """``duckdb_rows(sql, data_dir)`` runs SQL in DuckDB over the tables of a folder."""
+    return _duckdb_rows
+
+
 @pytest.fixture(scope="session")
 def matches_sql():
     """``matches_sql(df, sql, data_dir)`` asserts equal rows as bags, floats to 9 digits."""
 
     def check(df, sql: str, data_dir: str, ordered: bool = False):
         got = [tuple(r) for r in df.collect()]
-        want = duckdb_rows(sql, data_dir)
+        want = _duckdb_rows(sql, data_dir)
         assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
         if ordered:
             assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in want]
         else:
-            g, w = normalized_rows(got), normalized_rows(want)
+            g, w = _normalized_rows(got), _normalized_rows(want)
             assert g == w, f"differences: got-only {list((g - w).items())[:5]} want-only {list((w - g).items())[:5]}"
 
     return check

@@ -55,9 +55,7 @@ def test_odd_rows(spark, data_root, matches_sql, query, sql):
     matches_sql(query(spark, odd), sql, odd, ordered=query.__name__ in ORDERED)
 
 
-def test_approx_distinct_within_five_percent(spark, sf_dir):
-    from conftest import duckdb_rows
-
+def test_approx_distinct_within_five_percent(spark, sf_dir, duckdb_rows):
     got = {r.order_year: (r.approx_customers, r.line_count)
            for r in sr.approx_distinct_customers_by_year(spark, sf_dir).collect()}
     want = {r[0]: (r[1], r[2]) for r in duckdb_rows(sr.APPROX_DISTINCT_CUSTOMERS_BY_YEAR_SQL, sf_dir)}
