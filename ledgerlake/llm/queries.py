@@ -13,15 +13,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (bpe, chat, compression, decontaminate, hilbert, line_chunks, passages, simhash,
-                            token_files, url_rules)
+from ledgerlake.llm import (bpe, chat, compression, decontaminate, hilbert, line_chunks, passages, ranked_search,
+                            sequences, simhash, token_files, url_rules)
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The tokenizer's file, read on the driver only."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text(encoding="utf-8")
+def tokenizer_json(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """A tokenizer's file, read on the driver only."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +81,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document on a curve over its metadata."""
     return hilbert.shard_documents(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the training sequences, and the checksum of its ids."""
+    packed = sequences.pack_documents(_table(spark, data_dir, "documents"), tokenizer_json(name=BYTE_TOKENIZER), end_id=1)
+    return packed.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that resemble each benchmark item most, by the words they share."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
