@@ -11,7 +11,8 @@ import contextlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -64,34 +65,30 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[FileEnt
     return out
 
 
-def list_tree(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[str, int]]:
-    """(path, size) of every visible file under ``root``, listed by a Spark job.
-
-    The listing runs in parallel on the executors when there are many
-    folders; only the paths and sizes (never file contents) reach the
-    driver.
-    """
+def stored_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """(file, path, bytes) of every visible file under ``root``: ``file`` as in
+    ``_metadata.file_path``, ``path`` relative to ``root``. No contents are read."""
     if not exists(spark, root):
-        return []
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if suffix:
-        reader = reader.option("pathGlobFilter", f"*{suffix}")
-    return [(r.path, int(r.length)) for r in reader.load(root).select("path", "length").collect()]
+        return spark.createDataFrame([], "file string, path string, bytes bigint")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
+    with bounded_listing(spark):
+        listed = reader.load(root)
+    return listed.select(F.col("_metadata.file_path").alias("file"),
+                         F.substr("path", F.lit(len(qualified(spark, root)) + 2)).alias("path"), F.col("length").alias("bytes"))
 
 
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextlib.contextmanager
-def listing_parallelism(spark: SparkSession, n_paths: int) -> Iterator[None]:
-    """List many folders with about one task per core instead of one per folder.
+def bounded_listing(spark: SparkSession) -> Iterator[None]:
+    """List folders with about one task per core instead of one per folder.
 
-    Spark lists more than a few paths with a job of up to 10,000 tasks, one
-    per path; for thousands of small folders the task overhead dominates.
-    Applies only while a frame over ``n_paths`` paths is created, and only
-    when the session has not chosen a value itself.
+    Spark lists more than a few folders with a job of up to 10,000 tasks; for
+    thousands of small folders their overhead dominates. Applies while a frame
+    over files is created, unless the session has chosen a value itself.
     """
-    if n_paths <= 32 or spark.conf.get(_LISTING_PARALLELISM, None) is not None:
+    if spark.conf.get(_LISTING_PARALLELISM, None) is not None:
         yield
         return
     spark.conf.set(_LISTING_PARALLELISM, str(max(8, spark.sparkContext.defaultParallelism)))
@@ -142,15 +139,8 @@ def uri(spark: SparkSession, path: str) -> str:
     return _path(spark, qualified(spark, path)).toUri().toString()
 
 
-def path_of_uri(spark: SparkSession, text: str) -> str:
-    """The plain path string of a URI-encoded file path (the inverse of ``uri``)."""
-    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(text)).toString()
-
-
 def decoded_path(column):
     """Column expression decoding a URI-encoded path; a literal '+' stays a '+'."""
-    from pyspark.sql import functions as F
-
     return F.url_decode(F.regexp_replace(column, r"\+", "%2B"))
 
 

@@ -182,10 +182,9 @@ class VersionedTable:
         latest = self.latest_version()
         if timestamp is not None:
             at = to_micros(timestamp)
-            eligible = [c for c in self.commits() if c.committed_at <= at]
-            if not eligible:
+            version = self._commit_records().where(F.col("committed_at") <= at).agg(F.max("version")).first()[0]
+            if version is None:
                 raise VersionError(f"{from_micros(at)} is before the first commit of {self.root}")
-            version = eligible[-1].version
         if version is None:
             version = latest
         if version < 0 or version > latest:
@@ -221,7 +220,7 @@ class VersionedTable:
             groups.setdefault((upto or {}).get(path), []).append(path)
         frames = []
         for bound, group in groups.items():
-            with files.listing_parallelism(self.spark, len(group)):
+            with files.bounded_listing(self.spark):
                 # A batch may have folders of its own, one for each slice that it was written in.
                 df = (self.spark.read.schema(stored).option("recursiveFileLookup", "true")
                       .parquet(*[f"{self.root}/{p}" for p in group]))
@@ -279,13 +278,14 @@ class VersionedTable:
         """The rows of ``version`` that were written or rewritten after version ``since``."""
         return self._resolved(self.snapshot(version)).where(F.col(SEQ) > since).drop(SEQ)
 
-    #: The commit-record fields the history shows, as Spark reads them from JSON.
+    #: The commit-record fields that Spark reads from JSON.
     _HISTORY_SCHEMA = T.StructType([
         T.StructField("version", T.LongType()),
         T.StructField("committed_at", T.LongType()),
         T.StructField("operation", T.StringType()),
         T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
         T.StructField("rows_after", T.LongType()),
+        T.StructField("live", T.ArrayType(T.StructType([T.StructField("path", T.StringType())]))),
     ])
 
     def _commit_records(self) -> DataFrame:
@@ -305,19 +305,16 @@ class VersionedTable:
                         "operation", "parameters", "rows_after")
                 .orderBy(F.desc("version")))
 
+    def live_files(self, version: int | None = None) -> DataFrame:
+        """(batch, file, path, bytes) of the Parquet files of a version's live batches."""
+        live = [(b["path"],) for b in self.snapshot(version).commit.live]
+        stored = files.stored_files(self.spark, self.root, ".parquet")
+        return (stored.withColumn("batch", F.explode(_with_folders("path")))
+                .join(self.spark.createDataFrame(live, "batch string"), "batch"))
+
     def data_files(self, version: int | None = None) -> list[tuple[str, int]]:
         """(path, size) of the Parquet files of the live batches of a version."""
-        commit = self.snapshot(version).commit
-        live = {f"{self.root}/{batch['path']}" for batch in commit.live}
-
-        def is_live(path: str) -> bool:
-            """Whether the file or a folder above it is a live batch."""
-            while len(path) > len(self.root) and path not in live:
-                path = path.rpartition("/")[0]
-            return path in live
-
-        return [(path, size) for path, size in files.list_tree(self.spark, f"{self.root}/{DATA_DIR}", ".parquet")
-                if is_live(path)]
+        return [(r.path, r.bytes) for r in self.live_files(version).collect()]
 
     # ------------------------------------------------------------ writing batches
 
@@ -451,40 +448,27 @@ class VersionedTable:
         snap = self.snapshot()
         version = snap.commit.version + 1
         resolved = self._resolved(snap, with_file=True)
-        # One row per touched file: a list bounded by the number of files, not rows.
-        touched_uris = sorted(r[0] for r in resolved.where(condition).select("_file").distinct().collect())
-        touched_files = {files.path_of_uri(self.spark, u) for u in touched_uris}
-        touched = [p for p in snap.data
-                   if any(f == f"{self.root}/{p}" or f.startswith(f"{self.root}/{p}/") for f in touched_files)]
-        add: list[dict] = []
-        if touched:
-            hit = resolved.where(F.col("_file").isin(touched_uris))
-            matches = F.coalesce(condition, F.lit(False))
-            out = [F.when(matches, (F.expr(assignments[f.name]) if isinstance(assignments[f.name], str)
-                                    else assignments[f.name]).cast(f.dataType))
-                   .otherwise(F.col(f.name)).alias(f.name)
-                   if f.name in assignments else F.col(f.name)
-                   for f in snap.schema.fields]
-            rewritten = hit.select(*out, F.lit(version).cast("bigint").alias(SEQ))
-            name, _ = self.write_batch(rewritten, version, snap.schema)
-            add = [{"path": name, "kind": "data"}]
-            for path in touched:
-                # Files of a touched batch without a match stay live, each as its own entry.
-                for file_path in self._batch_files(path):
-                    if file_path not in touched_files:
-                        entry = {"path": file_path[len(self.root) + 1:], "kind": "data"}
-                        if path in snap.upto:
-                            entry["upto"] = snap.upto[path]
-                        add.append(entry)
-        untouched = [batch for batch in snap.commit.live if batch["path"] not in touched]
-        return self._commit("UPDATE", snap.schema, snap.key, untouched + add, snap.commit.rows_after,
+        touched = resolved.where(condition).select(F.col("_file").alias("file")).distinct().persist()
+        matches = F.coalesce(condition, F.lit(False))
+        out = [F.when(matches, (F.expr(assignments[f.name]) if isinstance(assignments[f.name], str)
+                                else assignments[f.name]).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
+               if f.name in assignments else F.col(f.name) for f in snap.schema.fields]
+        rewritten = resolved.join(touched, resolved["_file"] == touched["file"], "left_semi")
+        rewritten = rewritten.select(*out, F.lit(version).cast("bigint").alias(SEQ)).hint("rebalance")  # whole files
+        name, _ = self.write_batch(rewritten, version, snap.schema)
+        live = self._without(snap, touched) + [{"path": name, "kind": "data"}]
+        touched.unpersist()
+        return self._commit("UPDATE", snap.schema, snap.key, live, snap.commit.rows_after,
                             committed_at, {"predicate": str(condition), **(parameters or {})}, snap.commit)
 
-    def _batch_files(self, path: str) -> list[str]:
-        """Full paths of the Parquet files of one live batch (a folder or a single file)."""
-        if path.endswith(".parquet"):
-            return [f"{self.root}/{path}"]
-        return [e.path for e in files.list_files(self.spark, f"{self.root}/{path}", ".parquet")]
+    def _without(self, snap: Snapshot, gone: DataFrame) -> list[dict]:
+        """The live batches without the given files (file): of a batch that has
+        some of them, the others stay live each as an entry of its own."""
+        stored = self.live_files(snap.commit.version).join(gone.withColumn("gone", F.lit(True)), "file", "left")
+        hit = stored.where("gone").select("batch").distinct()
+        left: dict[str, list[str]] = {r.batch: r.paths for r in stored.join(hit, "batch").groupBy("batch").agg(
+            F.collect_list(F.when(F.col("gone").isNull(), F.col("path"))).alias("paths")).collect()}
+        return [{**b, "path": path} for b in snap.commit.live for path in left.get(b["path"], [b["path"]])]
 
     def merge(self, source: DataFrame, key: list[str], committed_at=None, parameters=None,
               newer_by: list[str] | None = None, unique_source: bool = False) -> MergeResult:
@@ -552,63 +536,59 @@ class VersionedTable:
         """
         snap = self.snapshot()
         version = snap.commit.version + 1
-        sizes = dict(self.data_files(version - 1))
-        large = set() if snap.patches else {p for p, size in sizes.items() if size >= target_file_bytes // 2}
+        stored = self.live_files(snap.commit.version)
+        small = stored if snap.patches else stored.where(F.col("bytes") < target_file_bytes // 2)
+        total, n_small, n_all = stored.agg(
+            F.sum("bytes"), F.count_if(F.col("bytes") < target_file_bytes // 2), F.count("*")).first()
         kept: list[dict] = []
-        if large:
-            small: list[dict] = []
-            for batch in snap.commit.live:
-                own = f"{self.root}/{batch['path']}"
-                inside = [p for p in sizes if p == own or p.startswith(own + "/")]
-                for path in inside:
-                    (kept if path in large else small).append({**batch, "path": path[len(self.root) + 1:]})
-            rows = self._scan(snap.schema, [b["path"] for b in small],
-                              upto={b["path"]: b["upto"] for b in small if "upto" in b})
-        else:
+        if snap.patches or n_small == n_all:
             rows = self._resolved(snap)
-        n_files = max(1, -(-sum(size for p, size in sizes.items() if p not in large) // target_file_bytes))
-        name, _ = self.write_batch(rows.withColumn(SEQ, F.lit(version).cast("bigint")).repartition(n_files),
-                                   version, snap.schema)
+        else:
+            total = small.agg(F.sum("bytes")).first()[0]
+            kept = self._without(snap, small.select("file"))
+            rows = self._resolved(snap, with_file=True)
+            rows = rows.join(small, rows["_file"] == small["file"], "left_semi").drop("_file")
+        name, _ = self.write_batch(rows.withColumn(SEQ, F.lit(version).cast("bigint"))
+                                   .repartition(max(1, -(-(total or 0) // target_file_bytes))), version, snap.schema)
         return self._commit("OPTIMIZE", snap.schema, snap.key, kept + [{"path": name, "kind": "data"}],
                             snap.commit.rows_after, committed_at,
                             {"targetFileBytes": target_file_bytes}, snap.commit)
 
+    def vacuum_plan(self, retention_hours: float = SAFE_RETENTION_HOURS, now=None) -> DataFrame:
+        """(version, folders): the versions that a vacuum would make unreadable, each
+        with the batches that it is the last to need and that would be deleted.
+
+        A version stays readable if it is the latest or if the next version was
+        committed after ``now - retention``. Only batches that this table's own
+        commits name are candidates, so a write in progress is never removed.
+        """
+        now_us = to_micros(now) if now is not None else time.time_ns() // 1000
+        records, readable = self._commit_records(), self.oldest_readable_version()
+        in_time = F.col("committed_at") <= now_us - int(retention_hours * 3_600_000_000)
+        oldest = max(readable, records.agg(F.coalesce(F.max(F.when(in_time, F.col("version"))), F.min("version"))).first()[0])
+        last = records.select("version", F.explode("live.path").alias("path")).groupBy("path").agg(F.max("version").alias("version"))
+        # An update can keep single files of a batch that it no longer lists, so the folders above them stay.
+        kept = last.where(F.col("version") >= oldest).select(F.explode(_with_folders("path")).alias("path")).distinct()
+        spare = last.where(F.col("version") < oldest).join(kept, "path", "left_anti")
+        return (records.where(F.col("version").between(readable, oldest - 1)).select("version").join(spare, "version", "left")
+                .groupBy("version").agg(F.sort_array(F.collect_list("path")).alias("folders")))
+
     def vacuum(self, retention_hours: float = SAFE_RETENTION_HOURS, now=None, dry_run: bool = False,
                check_retention: bool = True) -> list[str]:
-        """Delete batches that no version inside the retention window needs.
-
-        A version stays readable if it is the latest or if the next version
-        was committed after ``now - retention``. Older versions become
-        unreadable. Batches referenced by a readable version are kept; of the
-        rest, only batches added by this table's commits are deleted, so a
-        write in progress is never removed. Returns the batch folders that
-        are (or, with ``dry_run``, would be) deleted. Retention under
-        ``SAFE_RETENTION_HOURS`` is refused unless ``check_retention`` is False.
+        """Delete what ``vacuum_plan`` lists and make its versions unreadable.
+
+        Returns the batches that are (or, with ``dry_run``, would be) deleted.
+        Retention under ``SAFE_RETENTION_HOURS`` is refused unless
+        ``check_retention`` is False.
         """
         if check_retention and retention_hours < SAFE_RETENTION_HOURS:
             raise ValueError(f"retention of {retention_hours} hours is under the safe minimum of "
                              f"{SAFE_RETENTION_HOURS}; pass check_retention=False to force it")
-        now_us = to_micros(now) if now is not None else time.time_ns() // 1000
-        cutoff = now_us - int(retention_hours * 3_600_000_000)
-        commits = self.commits()
-        oldest = commits[-1].version
-        for current, following in zip(commits, commits[1:]):
-            if following.committed_at > cutoff:
-                oldest = current.version
-                break
-        oldest = max(oldest, self.oldest_readable_version())
-        keep = {batch["path"] for c in commits if c.version >= oldest for batch in c.live}
-        # Only batches that this table's own commits name are candidates; a folder no
-        # commit names (say, from a write that failed before committing) is left alone.
-        referenced = {batch["path"] for c in commits for batch in c.live}
-        # A path is deleted only if no kept path lies inside it or contains it
-        # (an update can keep single files of a batch folder it no longer lists).
-        doomed = sorted(p for p in referenced - keep
-                        if not any(k == p or k.startswith(p + "/") or p.startswith(k + "/") for k in keep)
-                        and files.exists(self.spark, f"{self.root}/{p}"))
-        if not dry_run:
+        plan = self.vacuum_plan(retention_hours, now).collect()
+        doomed = sorted(path for r in plan for path in r.folders)
+        if plan and not dry_run:
             files.write_text(self.spark, f"{self.history_dir}/{RETENTION_FILE}",
-                             json.dumps({"oldest_readable_version": oldest}), overwrite=True)
+                             json.dumps({"oldest_readable_version": max(r.version for r in plan) + 1}), overwrite=True)
             for batch in doomed:
                 files.delete(self.spark, f"{self.root}/{batch}")
         return doomed
@@ -620,6 +600,12 @@ class VersionedTable:
             "version", (F.col("version") >= F.lit(oldest)).alias("readable"))
 
 
+def _with_folders(path: str) -> Column:
+    """A path and all folders above it."""
+    parts = F.split(path, "/")
+    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+
+
 def _all_not_null(columns: list[str]) -> Column:
     condition = F.lit(True)
     for c in columns:

@@ -150,7 +150,7 @@ def order_lines_compaction_files(spark: SparkSession, data_dir: str) -> DataFram
     table = sales_table_of_small_appends(spark, data_dir)
     before = table.latest_version()
     after = table.compact().version
-    rows = [(stage, version, len(table.data_files(version))) for stage, version in (("before", before), ("after", after))]
+    rows = [(stage, version, table.live_files(version).count()) for stage, version in (("before", before), ("after", after))]
     return spark.createDataFrame(rows, "stage string, version bigint, file_count bigint")
 
 
