@@ -166,14 +166,15 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def _scan_sql(table: VersionedTable, paths: list[str], schema: T.StructType,
               upto: dict[str, int]) -> str:
+    """One scan of all batches, or one for each bound that some of them have."""
     columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
                         for f in schema.fields)
-    parts = []
+    groups: dict[int | None, list[str]] = {}
     for p in paths:
-        bound = f" WHERE `{SEQ}` <= {int(upto[p])}" if p in upto else ""
-        parts.append(f"SELECT {columns}, CAST(`{SEQ}` AS BIGINT) AS `{SEQ}` "
-                     f"FROM parquet.`{table.root}/{p}`{bound}")
-    return " UNION ALL ".join(parts)
+        groups.setdefault(upto.get(p), []).append(p)
+    return " UNION ALL ".join(
+        f"SELECT {columns}, CAST(`{SEQ}` AS BIGINT) AS `{SEQ}` FROM parquet.`{table.root}/{{{','.join(group)}}}`"
+        + (f" WHERE `{SEQ}` <= {int(bound)}" if bound is not None else "") for bound, group in groups.items())
 
 
 def snapshot_sql(table: VersionedTable) -> str:

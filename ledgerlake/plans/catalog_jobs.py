@@ -48,7 +48,7 @@ def rounded_order_totals(headers: DataFrame) -> DataFrame:
         F.col("order_id").cast("bigint").alias("orderid"),
         F.col("order_date").alias("orderdate"),
         F.col("customer_id").cast("bigint").alias("customerid"),
-        rounded.alias("_rounded"),
+        rounded.alias("rounded_total"),
         (rounded.isNull() | (F.abs(rounded) < F.lit(10 ** 10))).alias("fits"))
 
 
@@ -56,24 +56,17 @@ def load_order_warehouse(spark: SparkSession, headers: DataFrame, location: str,
                          quarantine: str) -> DataFrame:
     """Create ``salesdata.salesorders`` at ``location`` and load ``headers`` into it.
 
-    Rows whose rounded total does not fit are written to ``quarantine``.
-    Both outputs come from one pass: the shaped rows are written once,
-    partitioned by whether they fit, and each side is read from its folder.
+    Rows whose rounded total does not fit are written to ``quarantine``. Each row
+    is written once; the headers are read once for the table and once, by their
+    totals alone, to find the few others.
     """
     catalog.work_schema(spark, WAREHOUSE_SCHEMA, workspace(spark, WAREHOUSE_SCHEMA))
     catalog.drop_table(spark, WAREHOUSE_TABLE)
     catalog.create_external_typed(spark, WAREHOUSE_TABLE, WAREHOUSE_COLUMNS, location)
-    staged = rounded_order_totals(headers)
-    staged.write.mode("errorifexists").partitionBy("fits").parquet(quarantine)
-    loaded_path, rejected_path = f"{quarantine}/fits=true", f"{quarantine}/fits=false"
-    if files.exists(spark, loaded_path):
-        loaded = spark.read.parquet(loaded_path).select(
-            "orderid", "orderdate", "customerid", F.col("_rounded").cast("decimal(10,0)").alias("ordertotal"))
-        loaded.write.insertInto(WAREHOUSE_TABLE)
-    if files.exists(spark, rejected_path):
-        spark.read.parquet(rejected_path).select(
-            "orderid", "orderdate", "customerid", F.col("_rounded").alias("rounded_total")
-        ).write.mode("errorifexists").parquet(f"{quarantine}/rejected")
+    shaped = rounded_order_totals(headers)
+    shaped.where("fits").select("orderid", "orderdate", "customerid",
+                                F.col("rounded_total").cast("decimal(10,0)").alias("ordertotal")).write.insertInto(WAREHOUSE_TABLE)
+    shaped.where("NOT fits").drop("fits").write.mode("errorifexists").parquet(quarantine)
     return spark.table(WAREHOUSE_TABLE)
 
 
@@ -81,7 +74,7 @@ def order_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse schema and external orders table and load the raw order headers."""
     folder = workspace(spark, "warehouse")
     return load_order_warehouse(spark, read_table(spark, data_dir, "order_headers"),
-                                f"{folder}/salesorders", f"{folder}/staging")
+                                f"{folder}/salesorders", f"{folder}/rejected")
 
 
 ORDER_WAREHOUSE_LOAD_SQL = """

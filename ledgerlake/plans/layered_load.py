@@ -28,6 +28,7 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 def _replace_files(df: DataFrame, name: str) -> None:
     """Writes rows to a table that has a partition for each file; the files in ``df`` are replaced."""
     spark = df.sparkSession
+    df = df.hint("rebalance", "file_name")  # the rows of one file to one task, of a large one to several
     if not catalog.table_exists(spark, name):
         df.write.partitionBy("file_name").saveAsTable(name)
         return

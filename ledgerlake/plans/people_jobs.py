@@ -369,6 +369,14 @@ FROM n
 """
 
 
+def people_vacuum_dry_run(spark: SparkSession, data_dir: str, now: dt.datetime | int | None = None,
+                          retention_hours: float = 168) -> DataFrame:
+    """The versions of the upsert job's table that a vacuum would make unreadable,
+    each with the folders that would go with it; nothing is deleted."""
+    table, _ = run_upsert_job(spark, data_dir)
+    return table.vacuum_plan(retention_hours, now or _default_now(read_table(spark, data_dir, "people_changes")))
+
+
 def vacuum_short_retention(spark: SparkSession, data_dir: str, now: dt.datetime | int | None = None,
                            retention_hours: float = 24) -> DataFrame:
     """A 24-hour vacuum: refused with the safety check, applied when it is switched off."""
