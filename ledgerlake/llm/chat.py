@@ -23,6 +23,12 @@ INSTRUCTIONS = "system"
 START, END = "<|turn|>", "<|end|>"
 
 
+def plain(text: Column) -> Column:
+    """The text with its markers taken apart, so that what someone wrote can't
+    pass for a turn of its own."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def _in_windows(said: DataFrame, window_turns: int, context_turns: int) -> DataFrame:
     """(conv_id, part, place, role, text, context) for every turn in each window
     that shows it: its own, and as context those that it leads up to or instructs.
@@ -59,7 +65,8 @@ def perspectives(turns: DataFrame, window_turns: int = WINDOW_TURNS, context_tur
     rows repeated in all four columns count once. A dialogue's windows hold
     ``window_turns`` turns each, whatever their numbers. Those after the first
     begin with the latest instructions and the last ``context_turns`` turns
-    before them, which aren't learnt again. A null role is the speaker
+    before them, which aren't learnt again. Markers in a text or name are broken up
+    by a space, white space in a name is a single space. A null role is the speaker
     ``unknown``, a null text is empty. A turn without a number can't be placed
     and becomes a window of its own (part null). A window with instructions only
     has no speaker and gives no sample. Turns with a null conv_id form dialogues
@@ -82,9 +89,9 @@ def perspectives(turns: DataFrame, window_turns: int = WINDOW_TURNS, context_tur
     def piece(t: Column) -> Column:
         own = t.role == F.col("speaker")
         name = (F.when(own, "assistant").when(t.role == INSTRUCTIONS, INSTRUCTIONS)
-                .otherwise(F.concat(F.lit("user name="), t.role)))
+                .otherwise(F.concat(F.lit("user name="), F.regexp_replace(plain(t.role), r"\s+", " "))))
         return F.struct(F.concat(F.lit(START), name, F.lit("\n")).alias("head"),
-                        F.concat(t.text, F.lit(END)).alias("body"), (own & ~t.context).alias("own"))
+                        F.concat(plain(t.text), F.lit(END)).alias("body"), (own & ~t.context).alias("own"))
 
     def size(p: Column) -> Column:
         return F.length(p.head) + F.length(p.body) + 1

@@ -4,6 +4,7 @@ encoded text too little."""
 from __future__ import annotations
 
 from bisect import bisect_left
+from math import inf
 from statistics import fmean
 
 import numpy as np
@@ -20,11 +21,12 @@ from ledgerlake.llm.tables import blocks, texts
 #: capitals repeat more and fall short of them.
 DOCUMENT_BANDS = (
     (250, 0.48, 1.25), (400, 0.49, 1.0), (800, 0.49, 0.88), (1600, 0.46, 0.80),
-    (3200, 0.44, 0.75), (6400, 0.42, 0.72), (12800, 0.405, 0.70),
+    (3200, 0.44, 0.75), (6400, 0.42, 0.72), (12800, 0.405, 0.70), (25600, 0.38, 0.70), (102400, 0.36, 0.70),
+    (409600, 0.345, 0.70), (inf, 0.335, 0.70),
 )
-#: The ratio keeps falling with a text's length, so longer ones are judged by the
-#: mean ratio of blocks of this size, in the last band.
-BLOCK = DOCUMENT_BANDS[-1][0]
+#: The mean ratio of a longer text's blocks of this size has to fit their band too.
+#: Those see repeats within a block, the whole text's ratio also those across blocks.
+BLOCK = 12800
 #: Fixed chunks are as long as this, and one is odd outside these ratios.
 CHUNK_BYTES = 2048
 CHUNK_BAND = (0.42, 0.75)
@@ -61,6 +63,12 @@ def _block_ratio(raw: bytes, compressor: zstandard.ZstdCompressor) -> float:
     return fmean(len(compressor.compress(raw[i:i + BLOCK])) / BLOCK for i in starts)
 
 
+def _fits(ratio: float, size: int) -> bool:
+    """Whether a text of so many bytes may have this ratio."""
+    _, low, high = DOCUMENT_BANDS[bisect_left(DOCUMENT_BANDS, (size,))]
+    return low <= ratio <= high
+
+
 def judge(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     """The row of ``SCHEMA`` for a text."""
     raw = text.encode()
@@ -69,23 +77,22 @@ def judge(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     again = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * again > MAX_REPEATED * len(words)
     ratio = len(compressor.compress(raw)) / max(1, len(raw))
-    judged = ratio if len(raw) <= BLOCK else _block_ratio(raw, compressor)
-    _, low, high = DOCUMENT_BANDS[bisect_left(DOCUMENT_BANDS, (min(len(raw), BLOCK),))]
+    fits = _fits(ratio, len(raw)) and (len(raw) <= BLOCK or _fits(_block_ratio(raw, compressor), BLOCK))
     # The rest of a text after its last whole chunk is judged with the document only.
     chunks = [raw[i:i + CHUNK_BYTES] for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
     odd = sum(not CHUNK_BAND[0] <= len(compressor.compress(c)) / CHUNK_BYTES <= CHUNK_BAND[1] for c in chunks)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), again, failed, ratio, odd,
-            not failed and low <= judged <= high and odd <= ODD_CHUNKS * len(chunks))
+            not failed and fits and odd <= ODD_CHUNKS * len(chunks))
 
 
 def quality(docs: DataFrame) -> DataFrame:
     """One row for each document: doc_id and ``SCHEMA``.
 
     ``base_failed`` marks texts of under 50 words or with over half their words
-    in repeated three-word windows. ``kept`` also needs the compression ratio,
-    of the whole text or of a long one's blocks, to lie in the band for its
-    length, and at most half of its fixed chunks outside theirs. A null or empty text has no words, so it
+    in repeated three-word windows. ``kept`` also needs the compression ratios of
+    the whole text, and of a long one's blocks, to lie in the bands for their
+    lengths, and at most half of its fixed chunks outside theirs. A null or empty text has no words, so it
     fails; repeated rows are judged each on their own.
     """
     def run(batches):

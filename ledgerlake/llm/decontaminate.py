@@ -142,28 +142,44 @@ def _search(shared):
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the benchmark's passages: each merged span of words is
     cut out of the text, and all other columns and texts stay as they are.
-    Documents of which no word is left go."""
-    out = docs
-    for windows in _passes(benchmark):
-        out = out.mapInArrow(_cut(docs.sparkSession.sparkContext.broadcast(windows), text_col), docs.schema)
-    return out
-
-
-def _cut(shared, text_col: str):
+    Documents of which no word is left go. All passages are looked for in the
+    whole text, so what one cut brings together is never taken for another."""
+    out = docs.withColumn("_spans", F.expr("CAST(array() AS array<struct<start: bigint, stop: bigint>>)"))
+    broadcast, passes = docs.sparkSession.sparkContext.broadcast, _passes(benchmark)
+    windows = next(passes)
+    for following in passes:
+        out = out.mapInArrow(_cut(broadcast(windows), text_col, last=False), out.schema)
+        windows = following
+    return out.mapInArrow(_cut(broadcast(windows), text_col, last=True), docs.schema)
+
+
+def _cut(shared, text_col: str, last: bool):
+    """Adds the spans of one pass, and in the last one cuts them all out."""
     def run(batches):
         for block in blocks(batches, text_col, SHARD_BYTES):
             whole = block.column(text_col).to_pylist()
-            spans = defaultdict(list)
+            at, place = block.schema.get_field_index(text_col), block.schema.get_field_index("_spans")
+            spans = [[(s["start"], s["stop"]) for s in own] for own in block.column("_spans").to_pylist()]
             for d, start, stop, _ in shared.value.hits([words(t or "") for t in whole]):
                 spans[d].append((start, stop))
-            for d, own in spans.items():
-                places = [m.span() for m in WORD.finditer(whole[d])]
-                kept, at = [], 0
-                for start, stop in merged(own):
-                    kept.append(whole[d][at:places[start][0]])
-                    at = places[stop - 1][1]
-                whole[d] = "".join([*kept, whole[d][at:]])
-            left = [d not in spans or bool(WORD.search(t)) for d, t in enumerate(whole)]
-            yield block.set_column(block.schema.get_field_index(text_col), block.schema.field(text_col),
-                                   pa.array(whole, pa.string())).filter(pa.array(left, pa.bool_()))
+            if not last:
+                found = pa.array([[{"start": a, "stop": b} for a, b in merged(own)] for own in spans], block.schema.field(place).type)
+                yield block.set_column(place, block.schema.field(place), found)
+                continue
+            for d, own in enumerate(spans):
+                if own:
+                    whole[d] = _without(whole[d], merged(own))
+            left = [not own or bool(WORD.search(t)) for own, t in zip(spans, whole)]
+            yield (block.set_column(at, block.schema.field(at), pa.array(whole, pa.string()))
+                   .drop_columns("_spans").filter(pa.array(left, pa.bool_())))
     return run
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the given ranges of words and what stands between these."""
+    places = [m.span() for m in WORD.finditer(text)]
+    kept, at = [], 0
+    for start, stop in spans:
+        kept.append(text[at:places[start][0]])
+        at = places[stop - 1][1]
+    return "".join([*kept, text[at:]])

@@ -7,6 +7,8 @@ skips most shards by their minima and maxima.
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -48,17 +50,29 @@ def curve_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def cell(df: DataFrame, name: str, bits: int = BITS) -> Column:
-    """A column's cell: for numbers the quantile they lie in, so that cells hold
-    about equally many rows; for other types a hash, so that equal values share
-    a cell. Null lies in cell 0."""
+def _number(df: DataFrame, name: str) -> Column:
+    """A column as numbers in the same order. For text these are the seven bytes
+    after what all values have in common at their start."""
     kind = df.schema[name].dataType.simpleString()
-    if not kind.startswith(("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")):
-        return F.coalesce(F.pmod(F.xxhash64(name), F.lit(1 << bits)), F.lit(0))
+    if kind.startswith(("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")):
+        return F.col(name).cast("double")
+    text = F.col(name).cast("string")
+    low, high = (t or "" for t in df.agg(F.min(text), F.max(text)).first())
+    common = len(commonprefix([low.encode(), high.encode()]))
+    start = F.substring(F.hex(F.encode(text, "UTF-8")), 2 * common + 1, 14)
+    return F.conv(F.rpad(start, 14, "0"), 16, 10).cast("double")
+
+
+def cell(df: DataFrame, name: str, bits: int = BITS) -> Column:
+    """A column's cell: the quantile that its value lies in, so that cells are in
+    the order of the values and hold about equally many rows. Null lies in cell 0."""
+    number = _number(df, name)
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = df.agg(F.percentile_approx(F.col(name).cast("double"), shares, 50 << bits)).first()[0] or []
-    below = F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col(name).cast("double"))
-    return F.when(F.col(name).isNull(), 0).otherwise(F.size(below))
+    bounds = df.agg(F.percentile_approx(number, shares, 50 << bits)).first()[0] or []
+    bounds = F.array(*map(F.lit, bounds))
+    # The middle of the quantiles that a frequent value takes up, so that chance doesn't move it across an edge.
+    below, upto = F.size(F.filter(bounds, lambda b: b < number)), F.size(F.filter(bounds, lambda b: b <= number))
+    return F.when(F.col(name).isNull(), 0).otherwise(F.floor((below + upto) / 2))
 
 
 def assign_shards(df: DataFrame, columns: list[str], shards: int, unique: str) -> DataFrame:

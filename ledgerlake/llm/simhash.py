@@ -33,6 +33,8 @@ SHARD_POINTS = 16_384
 #: Fingerprints for each shard in the sample that the dealing trees are fitted on.
 #: The sample decides only how even the shards are, never which links are found.
 SAMPLE_POINTS = 64
+#: The whole sample has about this many at most; beyond it there are fewer for each shard.
+SAMPLE_LIMIT = 1 << 20
 #: Parts that the bits are split into. With more parts than ``reach`` no
 #: boundaries overlap, and each fingerprint is in exactly one shard for each part.
 PARTS = 5
@@ -89,6 +91,11 @@ class VantageTree:
         self.leaves.append(own)
         return len(self.leaves) - 1
 
+    def without_points(self) -> VantageTree:
+        """Only the vantage points and radii, which is all that ``visits`` needs."""
+        self._points, self.leaves = self._points[:0], [own[:0] for own in self.leaves]
+        return self
+
     def visits(self, queries: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
         """(leaf, numbers of the queries) for all leaves that can hold a point
         within ``reach`` of a query."""
@@ -174,11 +181,11 @@ def near_links(points: DataFrame, reach: int = MAX_DISTANCE, parts: int = PARTS)
     ``reach`` bits: groups are linked along a tree, not pair by pair.
     ``points`` (node, bits) must not repeat bits; read it from storage."""
     spark = points.sparkSession
-    every = SHARD_POINTS // SAMPLE_POINTS
+    every = max(SHARD_POINTS // SAMPLE_POINTS, -(-points.count() // SAMPLE_LIMIT))
     sample = (points.where(F.pmod(F.xxhash64("bits"), F.lit(every)) == 0).select("bits").toArrow()
               .column("bits").to_numpy().view(np.uint64))
     masks = [np.uint64(sum(1 << bit for bit in range(part, 64, parts))) for part in range(parts)]
-    trees = [VantageTree(sample & mask, SAMPLE_POINTS) for mask in masks]
+    trees = [VantageTree(sample & mask, max(1, SHARD_POINTS // every)).without_points() for mask in masks]
     firsts = np.cumsum([0] + [len(tree.leaves) for tree in trees]).tolist()
     shared = spark.sparkContext.broadcast(trees)
 

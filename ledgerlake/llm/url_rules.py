@@ -55,12 +55,27 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, folders), lambda t: ~t.endswith(":")))
 
 
+def _one_for_all(labelled: DataFrame) -> DataFrame:
+    """``labelled`` (tokens, verdict) where of tokens that always occur together
+    only one is left, the first in the alphabet. A site's long common path would
+    otherwise give a combination for each subset of its folders."""
+    rows = labelled.withColumn("row", F.xxhash64(F.monotonically_increasing_id()).cast("decimal(38,0)"))
+    uses = (rows.select("row", F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.count("*").alias("n"), F.sum("row").alias("rows")))
+    kept = uses.groupBy("n", "rows").agg(F.min("token").alias("token")).select("token")
+    # Rows without any such token count as well, for the support.
+    return (rows.select("row", "verdict", F.explode_outer("tokens").alias("token"))
+            .join(kept.withColumn("kept", F.lit(True)), "token", "left").groupBy("row", "verdict")
+            .agg(F.collect_list(F.when(F.col("kept"), F.col("token"))).alias("tokens")).select("tokens", "verdict"))
+
+
 def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
          max_tokens: int = MAX_TOKENS) -> list[tuple[frozenset[str], str, float]]:
     """(tokens, verdict, confidence) of the combinations that predict a verdict,
-    from rows of (tokens, verdict). A combination goes if a part of it predicts
-    the same at least as surely. No rows or no sure combinations: no rules."""
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    from rows of (tokens, verdict). Tokens that always occur together are named by
+    one of them. A combination goes if a part of it predicts the same at least as
+    surely. No rows or no sure combinations: no rules."""
+    items = _one_for_all(labelled).select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.col("consequent")[0].startswith("verdict:")
                                          & (F.size("antecedent") <= max_tokens))

@@ -47,6 +47,15 @@ def test_passages_of_the_benchmark_are_found_and_cut(spark, documents, monkeypat
     assert decontaminate.remove_passages(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_passes_do_not_see_each_others_cuts(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", 1)  # a pass for each item
+    item = prose(1, 30)
+    left = [*item[:5], *item[20:]]
+    benchmark = spark.createDataFrame([(1, " ".join(item[5:20])), (2, " ".join(left[:12])), (3, " ".join(item[:12]))], "item_id long, text string")
+    got = decontaminate.remove_passages(documents((1, " ".join(item)), (2, " ".join(["x", *item[:20], "y"]))), benchmark).collect()
+    assert {r.doc_id: r.text.split() for r in got} == {1: item[20:], 2: ["x", "y"]}
+
+
 def test_shared_passages(documents):
     shared, near = prose(3, 60), prose(4, 200)
     changed = [*near[:100], "other", *near[101:]]
