@@ -70,9 +70,13 @@ def cell(df: DataFrame, name: str, bits: int = BITS) -> Column:
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     bounds = df.agg(F.percentile_approx(number, shares, 50 << bits)).first()[0] or []
     bounds = F.array(*map(F.lit, bounds))
-    # The middle of the quantiles that a frequent value takes up, so that chance doesn't move it across an edge.
-    below, upto = F.size(F.filter(bounds, lambda b: b < number)), F.size(F.filter(bounds, lambda b: b <= number))
-    return F.when(F.col(name).isNull(), 0).otherwise(F.floor((below + upto) / 2))
+
+    def middle(value: Column) -> Column:
+        """Of the quantiles that a frequent value takes up, so that chance doesn't move it across an edge."""
+        return F.floor((F.size(F.filter(bounds, lambda b: b < value)) + F.size(F.filter(bounds, lambda b: b <= value))) / 2)
+
+    # In a list of one, the number is worked out once and not for every bound.
+    return F.when(F.col(name).isNull(), 0).otherwise(F.transform(F.array(number), middle)[0])
 
 
 def assign_shards(df: DataFrame, columns: list[str], shards: int, unique: str) -> DataFrame:
