@@ -63,20 +63,17 @@ def _number(df: DataFrame, name: str) -> Column:
     return F.conv(F.rpad(start, 14, "0"), 16, 10).cast("double")
 
 
-def cell(df: DataFrame, name: str, bits: int = BITS) -> Column:
-    """A column's cell: the quantile that its value lies in, so that cells are in
-    the order of the values and hold about equally many rows. Null lies in cell 0."""
-    number = _number(df, name)
+def _bounds(df: DataFrame, number: Column, bits: int = BITS) -> np.ndarray:
+    """What separates the quantiles of a column, one less than there are cells."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = df.agg(F.percentile_approx(number, shares, 50 << bits)).first()[0] or []
-    bounds = F.array(*map(F.lit, bounds))
+    return np.array(df.agg(F.percentile_approx(number, shares, 50 << bits)).first()[0] or [])
 
-    def middle(value: Column) -> Column:
-        """Of the quantiles that a frequent value takes up, so that chance doesn't move it across an edge."""
-        return F.floor((F.size(F.filter(bounds, lambda b: b < value)) + F.size(F.filter(bounds, lambda b: b <= value))) / 2)
 
-    # In a list of one, the number is worked out once and not for every bound.
-    return F.when(F.col(name).isNull(), 0).otherwise(F.transform(F.array(number), middle)[0])
+def cells(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The quantile of each number, so that cells are in the order of the values and
+    hold about equally many rows. A frequent value takes up several; it lies in the
+    middle one, so that chance doesn't move it across an edge."""
+    return (np.searchsorted(bounds, numbers, side="left") + np.searchsorted(bounds, numbers, side="right")) // 2
 
 
 def assign_shards(df: DataFrame, columns: list[str], shards: int, unique: str) -> DataFrame:
@@ -87,12 +84,18 @@ def assign_shards(df: DataFrame, columns: list[str], shards: int, unique: str) -
     ``unique``, and cut into runs whose lengths differ by at most one. Equal
     rows are neighbours and may be cut apart. An empty table stays empty.
     """
-    @F.pandas_udf("bigint")
-    def place(cells: pd.Series) -> pd.Series:
-        return pd.Series(curve_index(np.stack(cells.to_numpy())) if len(cells) else np.empty(0, np.int64))
+    numbers = [_number(df, c) for c in columns]
+    bounds = [_bounds(df, number) for number in numbers]
 
-    cells = F.array(*(cell(df, c).cast("bigint") for c in columns))
-    rows = numbered(df.withColumn("_curve", place(cells)), "_curve", unique, name="_place")
+    @F.pandas_udf("bigint")
+    def place(values: pd.Series) -> pd.Series:
+        if not len(values):
+            return pd.Series(np.empty(0, np.int64))
+        own = np.stack(values.to_numpy())
+        return pd.Series(curve_index(np.stack([cells(own[:, i], b) for i, b in enumerate(bounds)], 1)))
+
+    lowest = F.lit(float("-inf"))  # where null lies
+    rows = numbered(df.withColumn("_curve", place(F.array(*(F.coalesce(n, lowest) for n in numbers)))), "_curve", unique, name="_place")
     count = df.count()
     # A shard starts at the first place that is at least its share of all rows.
     return (rows.withColumn("shard", F.expr(f"CAST((_place * {shards}) DIV {max(1, count)} AS int)"))
