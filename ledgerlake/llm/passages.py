@@ -1,10 +1,14 @@
 """Finds passages that several documents share, exactly or nearly.
 
-Documents are cut into short paragraphs at places that only the words around
-them decide, so a passage is cut alike wherever it stands, also inside a line.
-Paragraphs get MinHash signatures; those that collide in a band are compared by
-the Jaccard similarity of their five-word shingles, and linked ones form
-components. A component's first paragraph stays, the others are repeats.
+Every window of ``MIN_WORDS`` words is a paragraph. A band of its signature is the
+MinHash of its runs of ``RUN_WORDS`` words; neighbouring windows mostly agree, so
+only one value in about six words is stored for each band. Paragraphs that collide
+in a band are laid over the first document that holds the same run, compared word
+by word, and kept if enough of their five-word shingles agree. Components of
+passages found this way get one id; the first copy stays, the others are repeats.
+
+Two passages of 49 words or more with a similarity of 0.8 have at least 24 words in
+a row in common, so each window inside these has the same signature in both.
 """
 
 from __future__ import annotations
@@ -22,21 +26,20 @@ from ledgerlake.llm.tables import blocks, texts, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: A cut is the smallest hash of two words among this many on either side, so
-#: paragraphs have at least one word more and about twice as many.
-CUT_RADIUS = 6
-#: Bands and hashes in a band. Paragraphs of similarity 0.8 collide with
-#: probability 1 - (1 - 0.8 ** 2) ** 4 = 98.3 %, equal ones always.
-BANDS, ROWS = 4, 2
-#: Adjacent repeated paragraphs with fewer words in all are no passage: single
-#: sentences, headings and licence lines recur in unrelated documents.
-MIN_WORDS = 16
-#: Size of the filter that keeps paragraphs without any collision from being
-#: read again, as a power of two in bits: 16 MB on every executor.
-FILTER_BITS = 27
-
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
-                 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
+#: Words in a paragraph, and in a passage at least: single sentences, headings and
+#: licence lines recur in unrelated documents.
+MIN_WORDS = 20
+#: Words in the runs that signatures are made of. Shorter runs collide more often
+#: by chance, longer ones need more values for the same recall.
+RUN_WORDS = 10
+#: Each band orders the runs differently. One finds every passage unless an earlier
+#: document holds the same runs without the rest; another band has other runs.
+BANDS = 2
+#: Words compared beyond the outermost runs in common: a changed word and the rest
+#: of the passage behind it, if that is too short for a run of its own.
+MARGIN = 32
+
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -44,153 +47,192 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-#: Each gives another order of the shingles for the signature.
-_SEEDS = _mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * _ODD[5])
+_SEEDS = _mix(np.arange(1, BANDS + 1, dtype=np.uint64) * _ODD[3])
 
 
-def paragraphs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(start, stop, key, bands) of each paragraph that is long enough for a
-    shingle: its range of words, the hash of its words, its band hashes."""
-    n = len(words)
-    if n < SHINGLE_WORDS:
-        none = np.empty(0, np.int64)
-        return none, none, none, np.empty((0, BANDS), np.int64)
+def _word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each lower-cased word."""
     digest = xxhash.xxh3_64_digest
-    word = np.frombuffer(b"".join([digest(w) for w in words]), ">u8").astype(np.uint64)
-    pair = _mix(word[:-1] * _ODD[1] + word[1:])
-    padded = np.pad(pair, CUT_RADIUS, constant_values=np.uint64(2**64 - 1))
-    around = np.lib.stride_tricks.sliding_window_view(padded, CUT_RADIUS)
-    cuts = np.flatnonzero((pair < around[:n - 1].min(1)) & (pair <= around[CUT_RADIUS + 1:].min(1))) + 1
-    starts, stops = np.concatenate([[0], cuts]), np.concatenate([cuts, [n]])
-    long_enough = stops - starts >= SHINGLE_WORDS
-    starts, stops = starts[long_enough], stops[long_enough]
-    if not len(starts):
-        return starts, stops, starts, np.empty((0, BANDS), np.int64)
-
-    shingle = sum(word[i:n - SHINGLE_WORDS + 1 + i] * _ODD[i] for i in range(SHINGLE_WORDS))
-    shingle = np.append(shingle, np.uint64(0))  # so that every stop is a place in it
-    ranges = np.stack([starts, stops - SHINGLE_WORDS + 1], 1).ravel()
-    least = np.stack([np.minimum.reduceat(_mix(shingle ^ seed), ranges)[::2]
-                      for seed in _SEEDS], 1).reshape(len(starts), BANDS, ROWS)
-    bands = _mix((least * _ODD[:ROWS]).sum(2, dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64))
-    # The key takes in the words by their place in the paragraph, so order counts.
-    since = np.zeros(n, np.int64)
-    since[starts] = starts
-    place = (np.arange(n) - np.maximum.accumulate(since)).astype(np.uint64)
-    keyed = np.append(word * (_mix(place + np.uint64(1)) | np.uint64(1)), np.uint64(0))
-    keys = _mix(np.add.reduceat(keyed, np.stack([starts, stops], 1).ravel())[::2])
-    return starts, stops, keys.view(np.int64), bands.view(np.int64)
-
-
-def _split(block: pa.RecordBatch) -> Iterator[tuple[int, list[bytes], tuple]]:
-    for doc, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist(), strict=True):
-        words = text.encode().lower().split()
-        yield doc, words, paragraphs(words)
-
-
-def _band_rows(docs: DataFrame) -> DataFrame:
-    """(band, doc_id) for every band of every paragraph."""
+    return np.frombuffer(b"".join([digest(w) for w in text.encode().lower().split()]), ">u8").astype(np.uint64)
+
+
+def _sliding(reduce: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest of every ``size`` neighbours."""
+    have = 1
+    while have < size:
+        step = min(have, size - have)
+        x = reduce(x[:-step], x[step:])
+        have += step
+    return x
+
+
+def signatures(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, value) of the MinHashes of all windows, each once for the windows
+    that share it. Texts shorter than a window have none."""
+    if len(words) < MIN_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    run, size = words, 1
+    while size < RUN_WORDS:  # hashes of runs, each made of two overlapping or adjacent shorter ones
+        step = min(size, RUN_WORDS - size)
+        run = _mix(run[:-step] * _ODD[1] + run[step:] * _ODD[2])
+        size += step
+    width = MIN_WORDS - RUN_WORDS + 1
+    places, values = [], []
+    for seed in _SEEDS:
+        order = _mix(run ^ seed)
+        least = np.pad(_sliding(np.minimum, order, width), width - 1)
+        at = np.flatnonzero(_sliding(np.maximum, least, width) == order)
+        value = order[at]
+        # A text that says the same few words again and again has the same run everywhere.
+        fresh = np.append(True, (value[1:] != value[:-1]) | (at[1:] // RUN_WORDS != at[:-1] // RUN_WORDS))
+        places.append(at[fresh])
+        values.append(value[fresh].view(np.int64))
+    return np.concatenate(places), np.concatenate(values)
+
+
+def _signature_rows(docs: DataFrame) -> DataFrame:
+    """(value, doc_id, place, lead) for all signatures; ``lead`` marks a value's first place in its document."""
     def run(batches):
         for block in blocks(batches):
-            found = [(doc, bands.ravel()) for doc, _, (*_, bands) in _split(block)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([b for _, b in found])),
-                 pa.array(np.repeat(np.array([d for d, _ in found]), [len(b) for _, b in found]))], ["band", "doc_id"])
-
-    return texts(docs).where("doc_id IS NOT NULL").mapInArrow(run, "band bigint, doc_id bigint")
-
-
-def _filter_of(keys: DataFrame) -> np.ndarray:
-    """A bit for each key's lowest ``FILTER_BITS`` bits, 64 to a number. Other
-    keys may share a bit, so what passes the filter is only likely to be meant."""
-    bits = (keys.select(F.col("band").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("place"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS int))")).alias("bits")).toArrow())
-    table = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    table[bits["place"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return table
-
-
-def _colliding(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """The paragraphs with a band in the filter: (unit, doc_id, start, stop, text, bands)."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+            found = [signatures(_word_hashes(text)) for text in block.column("text").to_pylist()]
+            doc = np.repeat(block.column("doc_id").to_numpy(), [len(place) for place, _ in found])
+            place, value = (np.concatenate(c) for c in zip(*found, strict=True))
+            order = np.lexsort((place, value, doc))
+            doc, place, value = doc[order], place[order], value[order]
+            lead = np.append(True, (value[1:] != value[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (value, doc, place, lead)],
+                                             ["value", "doc_id", "place", "lead"])
+
+    return docs.mapInArrow(run, "value bigint, doc_id bigint, place bigint, lead boolean")
+
+
+def _overlays(docs: DataFrame) -> DataFrame:
+    """(doc_id, start, stop, first_doc, shift): words of a document that have runs
+    in common with the first one that holds these, ``shift`` words further on."""
+    rows = written(_signature_rows(docs), "signatures")
+    first = (rows.where("lead").groupBy("value")
+             .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+                  F.min_by("place", "doc_id").alias("first_place"))
+             .where("first_doc < last_doc").drop("last_doc"))
+    laid = (rows.join(first, "value").where("doc_id > first_doc")
+            .select("doc_id", "first_doc", (F.col("first_place") - F.col("place")).alias("shift"), "place"))
+    in_order = Window.partitionBy("doc_id", "first_doc", "shift").orderBy("place")
+    apart = F.coalesce((F.col("place") - F.lag("place").over(in_order) > MARGIN).cast("int"), F.lit(0))
+    return (laid.withColumn("apart", apart).withColumn("part", F.sum("apart").over(in_order))
+            .groupBy("doc_id", "first_doc", "shift", "part")
+            .agg(F.min("place").alias("start"), (F.max("place") + RUN_WORDS).alias("stop")).drop("part"))
+
+
+def _excerpts(docs: DataFrame, overlays: DataFrame) -> DataFrame:
+    """The words to compare, as 32-bit hashes from the word ``at`` on: one row for
+    each overlay's copy and one for each different range of a first document."""
+    home = ["first_doc", "first_start", "first_stop"]
+    copies = overlays.selectExpr("doc_id", "start", "stop", "first_doc", "start + shift AS first_start",
+                                 "stop + shift AS first_stop", "true AS is_copy")
+    firsts = copies.select(*home).distinct().selectExpr(
+        "first_doc AS doc_id", "first_start AS start", "first_stop AS stop", *home, "false AS is_copy")
+    fields = ["start", "stop", *home, "is_copy"]
+    asked = copies.union(firsts).groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("asked"))
 
     def run(batches):
         for block in blocks(batches):
-            rows = []
-            for doc, words, (starts, stops, keys, bands) in _split(block):
-                low = bands.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
-                some = (shared.value[low >> np.uint64(6)] >> (low & np.uint64(63)) & np.uint64(1)).any(1)
-                rows += [(k, doc, a, b, b" ".join(words[a:b]).decode(), own) for k, a, b, own in zip(
-                    keys[some].tolist(), starts[some].tolist(), stops[some].tolist(), bands[some].tolist())]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-
-    names = ["unit", "doc_id", "start", "stop", "text", "bands"]
-    types = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int64())]
-    return texts(docs).where("doc_id IS NOT NULL").mapInArrow(
-        run, "unit bigint, doc_id bigint, start bigint, stop bigint, text string, bands array<bigint>")
-
-
-def _similar(rows: pa.Table) -> pa.Table:
-    """Links that join all similar paragraphs of one band, a tree for each group."""
-    units = rows["unit"].to_pylist()
-    split = [t.split() for t in rows["text"].to_pylist()]
-    sets = [{tuple(w[i:i + SHINGLE_WORDS]) for i in range(len(w) - SHINGLE_WORDS + 1)} for w in split]
-    group, links = list(range(len(units))), []
-    for i, own in enumerate(sets):
-        for j in range(i):
-            if group[i] != group[j]:
-                both = len(own & sets[j])
-                if both >= MIN_SIMILARITY * (len(own) + len(sets[j]) - both):
-                    links.append((units[i], units[j]))
-                    old, new = group[i], group[j]
-                    group = [new if g == old else g for g in group[:i + 1]] + group[i + 1:]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+            found = []
+            for i, text in enumerate(block.column("text").to_pylist()):
+                asked = pa.RecordBatch.from_struct_array(block.column("asked")[i].values)
+                words = _word_hashes(text).astype("<u4")
+                at = np.maximum(asked["start"].to_numpy() - MARGIN, 0)
+                ends = asked["stop"].to_numpy() + MARGIN
+                cut = [words[a:b].tobytes() for a, b in zip(at.tolist(), ends.tolist())]
+                found.append(pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), block.column("doc_id")[i].as_py())), *asked.columns, pa.array(at),
+                     pa.array(cut, pa.binary())], ["doc_id", *fields, "at", "words"]))
+            if found:
+                yield pa.concat_batches(found)
+
+    return docs.join(asked, "doc_id").mapInArrow(
+        run, "doc_id bigint, start bigint, stop bigint, first_doc bigint, first_start bigint, first_stop bigint, "
+             "is_copy boolean, at bigint, words binary")
+
+
+def similar_ranges(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The ranges in which two texts laid over each other are similar.
+
+    Runs of equal words are joined across the words between them as long as the
+    whole range keeps the similarity: the shingles inside the runs are those in
+    common. Ranges shorter than a passage are left out.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], ours == theirs, [False]])))
+    start = stop = common = 0
+    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        if b - a < SHINGLE_WORDS:
+            continue
+        more = b - a - SHINGLE_WORDS + 1
+        either = 2 * (b - start - SHINGLE_WORDS + 1) - common - more
+        if stop and common + more >= MIN_SIMILARITY * either:
+            stop, common = b, common + more
+            continue
+        if stop - start >= MIN_WORDS:
+            yield start, stop
+        start, stop, common = a, b, more
+    if stop - start >= MIN_WORDS:
+        yield start, stop
+
+
+def _verified(excerpts: DataFrame) -> DataFrame:
+    """(doc_id, start, stop, first_doc, first_start, first_stop) of every similar range."""
+    home = ["first_doc", "first_start", "first_stop"]
+    firsts = excerpts.where("NOT is_copy").select(*home, F.col("at").alias("first_at"), F.col("words").alias("first_words"))
+    pairs = (excerpts.where("is_copy").join(firsts, home)
+             .select("doc_id", "first_doc", (F.col("first_start") - F.col("start")).alias("shift"),
+                     "at", "words", "first_at", "first_words"))
+
+    def run(batches):
+        for block in batches:
+            found = []
+            for doc, first, shift, at, words, first_at, first_words in zip(*(c.to_pylist() for c in block.columns), strict=True):
+                ours, theirs = np.frombuffer(words, "<u4"), np.frombuffer(first_words, "<u4")
+                low = max(at, first_at - shift)
+                high = min(at + len(ours), first_at + len(theirs) - shift)
+                if low < high:  # else a row that repeats the doc_id with a shorter text
+                    found += [(doc, low + a, low + b, first, low + a + shift, low + b + shift) for a, b in similar_ranges(
+                        ours[low - at:high - at], theirs[low + shift - first_at:high + shift - first_at])]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names)
+
+    names = ["doc_id", "start", "stop", *home]
+    return pairs.mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, stop, component_id, removed) for every passage that
-    other documents hold too.
+    """(doc_id, start, stop, component_id, removed) for every passage of at least
+    ``MIN_WORDS`` words that other documents hold too.
 
     ``start`` and ``stop`` count white-space separated words. ``removed`` is
-    false where the passage occurs first, in the document with the smallest
-    doc_id; removing the others leaves one copy of everything. ``component_id``
-    is a number that repeats of one passage have in common, and with them all
-    passages that share a paragraph, directly or through others. Case and white
-    space make no difference. Documents without repeats, with null or empty
+    true where an earlier document, one with a smaller doc_id, holds the passage;
+    removing these leaves one copy of everything. Where a document repeats one
+    passage and is the first to hold another, the two may overlap.
+    ``component_id`` is a number that repeats of one passage have in common, and
+    with them all passages that overlap them, directly or through others. Case and
+    white space make no difference. Documents without repeats, with null or empty
     texts or with a null doc_id have no rows; rows that repeat a doc_id count as
     one document.
     """
-    several = _band_rows(docs).groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    found = written(_colliding(docs, _filter_of(several)), "paragraphs")
-
-    # Only bands that hold different paragraphs need a look at their texts.
-    in_band = found.select(F.explode("bands").alias("band"), "unit")
-    differing = in_band.groupBy("band").agg(F.min("unit").alias("a"), F.max("unit").alias("b")).where("a < b")
-    members = in_band.join(differing.select("band"), "band").distinct()
-    own_text = found.groupBy("unit").agg(F.min("text").alias("text"))
-    links = own_text.join(members, "unit").groupBy("band").applyInArrow(
-        lambda rows: _similar(rows.select(["unit", "text"])), "a bigint, b bigint")
-    named = (found.select("unit", "doc_id", "start", "stop")
-             .join(components(links).withColumnRenamed("node", "unit"), "unit", "left")
-             .select(F.coalesce("component", "unit").alias("component_id"), "doc_id", "start", "stop"))
-    first = written(named.groupBy("component_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .where("first < last"), "first-documents")
-    repeats = named.join(first, "component_id").withColumn("removed", F.col("doc_id") > F.col("first")).distinct()
-
-    # Adjacent repeats make one passage. A window holds the paragraphs of one document.
-    in_order = Window.partitionBy("doc_id", "removed").orderBy("start", "stop")
-    fresh = F.coalesce((F.col("start") != F.lag("stop").over(in_order)).cast("int"), F.lit(1))
-    merged = written(repeats.withColumn("fresh", fresh).withColumn("passage", F.sum("fresh").over(in_order))
-                     .groupBy("doc_id", "removed", "passage")
-                     .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                          F.collect_set("component_id").alias("parts"))
-                     .where(F.col("stop") - F.col("start") >= MIN_WORDS)
-                     .withColumn("least", F.array_min("parts")), "passages")
-
-    # Copies may differ in their outermost paragraphs, so those that share any get one id.
-    whole = components(merged.where(F.size("parts") > 1).select(F.col("least").alias("a"), F.explode("parts").alias("b")))
-    return (merged.join(whole, merged["least"] == whole["node"], "left")
-            .select("doc_id", "start", "stop", F.coalesce("component", "least").alias("component_id"), "removed"))
+    known = texts(docs).where("doc_id IS NOT NULL")
+    matches = written(_verified(written(_excerpts(known, _overlays(known)), "excerpts")), "matches")
+
+    # Both sides of a match refer to the range in the first document, which so joins them.
+    shared = F.xxhash64("first_doc", "first_start", "first_stop").alias("shared")
+    sides = (matches.select("doc_id", "start", "stop", shared, F.lit(True).alias("removed"))
+             .union(matches.select("first_doc", "first_start", "first_stop", shared, F.lit(False))).distinct())
+
+    # Overlapping and adjacent ranges are one passage; those of both kinds have one id.
+    for name, keys in (("place", ["doc_id"]), ("passage", ["doc_id", "removed"])):
+        in_order = Window.partitionBy(*keys).orderBy("start", "stop", "shared")
+        before = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        sides = (sides.withColumn(name, F.when(before.isNull() | (F.col("start") > before), F.col("start")))
+                 .withColumn(name, F.last(name, ignorenulls=True).over(in_order)))
+    placed = written(sides.withColumn("node", F.xxhash64("doc_id", "place")), "passages")
+    ids = components(placed.select(F.col("node").alias("a"), F.col("shared").alias("b")))
+    return (placed.groupBy("doc_id", "removed", "passage", "node").agg(F.max("stop").alias("stop"))
+            .join(ids, "node").select("doc_id", F.col("passage").alias("start"), "stop",
+                                      F.col("component").alias("component_id"), "removed"))

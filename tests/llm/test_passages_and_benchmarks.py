@@ -83,10 +83,61 @@ def test_copies_of_a_passage_share_an_id(documents):
     assert [len(ids[n]) for n in range(12)] == [1] * 12 and len(set.union(*ids.values())) == 12
 
 
-def test_nearly_equal_paragraphs_are_linked():
-    import pyarrow as pa
-
-    words = prose(5, 60)
-    texts = [" ".join(words), " ".join([*words[:-1], "end"]), " ".join(prose(6, 60)), " ".join([*words[:30], "x", *words[30:]])]
-    links = passages._similar(pa.table({"unit": [1, 2, 3, 4], "text": texts}))
-    assert sorted(zip(links["a"].to_pylist(), links["b"].to_pylist())) == [(2, 1), (4, 1)]
+def test_short_passages_with_a_changed_word_are_found_whole(documents):
+    rng, rows, at = random.Random(7), [], {}
+    for n in range(150):
+        passage = prose(3000 + n, 51)
+        for doc in (2 * n, 2 * n + 1):
+            before = prose(5000 + doc, rng.randrange(60))
+            at[doc] = range(len(before), len(before) + 51)
+            rows.append((doc, " ".join([*before, *passage, *prose(7000 + doc, rng.randrange(60))])))
+            passage = [*passage]
+            if n % 3:
+                passage[rng.randrange(51)] = "changed"
+    covered = dict.fromkeys(at, 0)
+    for r in passages.repeated_passages(documents(*rows)).collect():
+        assert r.removed == r.doc_id % 2
+        covered[r.doc_id] += len(set(range(r.start, r.stop)) & set(at[r.doc_id]))
+        assert r.stop - r.start <= 53  # chance may add an equal word
+    assert min(covered.values()) >= 45 and sum(covered.values()) >= 0.98 * 51 * len(covered)
+
+
+def test_variants_of_one_sentence_are_no_passage(documents):
+    first, second = prose(21, 11), prose(22, 11)
+    rows = [(i, " ".join([*prose(10_000 + i, 12), *first, f"no{i}", f"of{i}", f"by{i}", *second, *prose(20_000 + i, 12)]))
+            for i in range(3000)]
+    assert passages.repeated_passages(documents(*rows)).count() == 0
+
+
+def test_every_long_run_in_common_is_found(documents):
+    rng = random.Random(8)
+    stock = [prose(400 + n, rng.randint(5, 45)) for n in range(12)]
+    split = [[w for _ in range(rng.randint(1, 6)) for w in rng.choice(stock)] for _ in range(30)]
+    earlier: set[tuple[str, ...]] = set()
+    want = {}
+    for doc, words in enumerate(split):
+        windows = [tuple(words[i:i + 20]) for i in range(len(words) - 19)]
+        want[doc] = {k for i, w in enumerate(windows) if w in earlier for k in range(i, i + 20)}
+        earlier.update(windows)
+    got = {doc: set() for doc in want}
+    for r in passages.repeated_passages(documents(*((i, " ".join(w)) for i, w in enumerate(split)))).where("removed").collect():
+        got[r.doc_id].update(range(r.start, r.stop))
+    missed = sum(len(want[doc] - got[doc]) for doc in want)
+    assert missed <= 0.02 * sum(map(len, want.values()))
+
+
+def test_ranges_keep_their_similarity():
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    rng = random.Random(9)
+    for _ in range(300):
+        ours = np.arange(rng.randint(1, 150))
+        theirs = np.where(np.array([rng.random() < 0.03 for _ in ours]), -1 - ours, ours)
+        ranges = list(passages.similar_ranges(ours, theirs))
+        for a, b in ranges:
+            one, other = shingles(ours[a:b].tolist()), shingles(theirs[a:b].tolist())
+            assert b - a >= 20 and len(one & other) >= 0.8 * len(one | other)
+        for a in range(len(ours) - 19):
+            if (ours[a:a + 20] == theirs[a:a + 20]).all():
+                assert any(x <= a and a + 20 <= y for x, y in ranges)
