@@ -2,7 +2,7 @@
 
 Every window of ``MIN_WORDS`` words is a paragraph. A band of its signature is the
 MinHash of its runs of ``RUN_WORDS`` words; neighbouring windows mostly agree, so
-only one value in about six words is stored for each band. Paragraphs that collide
+only one value in about nine words is stored for each band. Paragraphs that collide
 in a band are laid over the first document that holds the same run, compared word
 by word, and kept if enough of their five-word shingles agree. Components of
 passages found this way get one id; the first copy stays, the others are repeats.
@@ -28,13 +28,14 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Words in a paragraph, and in a passage at least: single sentences, headings and
 #: licence lines recur in unrelated documents.
-MIN_WORDS = 20
+MIN_WORDS = 24
 #: Words in the runs that signatures are made of. Shorter runs collide more often
 #: by chance, longer ones need more values for the same recall.
-RUN_WORDS = 10
-#: Each band orders the runs differently. One finds every passage unless an earlier
-#: document holds the same runs without the rest; another band has other runs.
-BANDS = 2
+RUN_WORDS = 8
+#: Each band orders the runs differently. The paragraphs of a passage overlap, so one
+#: of 51 words has about five values in one band. More bands help where an earlier
+#: document holds just these runs, and take as much disk again each.
+BANDS = 1
 #: Words compared beyond the outermost runs in common: a changed word and the rest
 #: of the passage behind it, if that is too short for a run of its own.
 MARGIN = 32

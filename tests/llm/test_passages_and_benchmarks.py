@@ -110,14 +110,14 @@ def test_variants_of_one_sentence_are_no_passage(documents):
 
 
 def test_every_long_run_in_common_is_found(documents):
-    rng = random.Random(8)
+    rng, size = random.Random(8), passages.MIN_WORDS
     stock = [prose(400 + n, rng.randint(5, 45)) for n in range(12)]
     split = [[w for _ in range(rng.randint(1, 6)) for w in rng.choice(stock)] for _ in range(30)]
     earlier: set[tuple[str, ...]] = set()
     want = {}
     for doc, words in enumerate(split):
-        windows = [tuple(words[i:i + 20]) for i in range(len(words) - 19)]
-        want[doc] = {k for i, w in enumerate(windows) if w in earlier for k in range(i, i + 20)}
+        windows = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
+        want[doc] = {k for i, w in enumerate(windows) if w in earlier for k in range(i, i + size)}
         earlier.update(windows)
     got = {doc: set() for doc in want}
     for r in passages.repeated_passages(documents(*((i, " ".join(w)) for i, w in enumerate(split)))).where("removed").collect():
@@ -130,14 +130,14 @@ def test_ranges_keep_their_similarity():
     def shingles(words):
         return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
-    rng = random.Random(9)
+    rng, size = random.Random(9), passages.MIN_WORDS
     for _ in range(300):
         ours = np.arange(rng.randint(1, 150))
         theirs = np.where(np.array([rng.random() < 0.03 for _ in ours]), -1 - ours, ours)
         ranges = list(passages.similar_ranges(ours, theirs))
         for a, b in ranges:
             one, other = shingles(ours[a:b].tolist()), shingles(theirs[a:b].tolist())
-            assert b - a >= 20 and len(one & other) >= 0.8 * len(one | other)
-        for a in range(len(ours) - 19):
-            if (ours[a:a + 20] == theirs[a:a + 20]).all():
-                assert any(x <= a and a + 20 <= y for x, y in ranges)
+            assert b - a >= size and len(one & other) >= 0.8 * len(one | other)
+        for a in range(len(ours) - size + 1):
+            if (ours[a:a + size] == theirs[a:a + size]).all():
+                assert any(x <= a and a + size <= y for x, y in ranges)
