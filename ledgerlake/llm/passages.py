@@ -111,10 +111,12 @@ def _overlays(docs: DataFrame) -> DataFrame:
     """(doc_id, start, stop, first_doc, shift): words of a document that have runs
     in common with the first one that holds these, ``shift`` words further on."""
     rows = written(_signature_rows(docs), "signatures")
-    first = (rows.where("lead").groupBy("value")
-             .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-                  F.min_by("place", "doc_id").alias("first_place"))
-             .where("first_doc < last_doc").drop("last_doc"))
+    # Written first, so the join reads both sides through a shuffle whose large partitions
+    # Spark splits: a run that very many documents hold doesn't land in one task.
+    first = written(rows.where("lead").groupBy("value")
+                    .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+                         F.min_by("place", "doc_id").alias("first_place"))
+                    .where("first_doc < last_doc").drop("last_doc"), "first-places")
     laid = (rows.join(first, "value").where("doc_id > first_doc")
             .select("doc_id", "first_doc", (F.col("first_place") - F.col("place")).alias("shift"), "place"))
     in_order = Window.partitionBy("doc_id", "first_doc", "shift").orderBy("place")
