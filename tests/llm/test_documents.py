@@ -186,6 +186,35 @@ def test_longer_chunks_are_cut_alike_wherever_they_stand(monkeypatch):
     assert len(one & two) > 10 and len(one - two) <= 2
 
 
+def test_a_rolling_hash_cuts_chunks_of_several_lines():
+    shared = [prose(i, 6) for i in range(400)]
+    one, two = ([c for *_, c in line_chunks.chunks(own)] for own in (["x", *shared], ["a", "b", *shared]))
+    assert 20 < len(one) < 100 and len(set(one) - set(two)) <= 1
+    pairs = [at for i, stop, _ in line_chunks.chunks(shared) for at in range(i, stop - 1)]
+    assert pairs == list(range(399))
+
+
+def test_chunks_are_compared_by_their_bytes(spark):
+    # The equal hash of different chunks is made up for the test.
+    held = [(1, 7, "a\nb"), (2, 7, "a\nb"), (3, 8, "c\nd"), (4, 8, "e\nf"), (5, 9, "g\nh")]
+    found = line_chunks.repeated_chunks(spark.createDataFrame(held, "doc_id long, chunk long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(7, 1)]
+
+
+def test_long_and_short_repeats_match_a_plain_dedup(documents):
+    made = random.Random(9)
+    pool = [prose(300 + i, 4) for i in range(400)]
+    docs = []
+    for i in range(40):
+        own = []
+        for _ in range(6):
+            at = made.randrange(380)
+            own += pool[at:at + made.choice([1, 2, 3, 20, 60])] + [prose(90_000 + 10 * i, 5)] * made.randint(0, 1)
+        docs.append((i, "\n".join(own)))
+    got = line_chunks.drop_repeated_chunks(documents(*docs), min_words=5).collect()
+    assert {r.doc_id: r.text for r in got} == plain_line_dedup(docs, 5)
+
+
 def test_lines_join_to_the_text():
     for text in ("", "\n", "a", *(prose(i, 50).replace(" ", "\n") for i in range(20))):
         assert "\n".join(line_chunks.split_lines(text)) == text
