@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import line_amount, money_sum, normalized_email
+from ledgerlake.operators.relational import broadcast_if_small
 from ledgerlake.plans.sales_reports import sales_dedup_snapshot, sales_lines
+from ledgerlake.session import workspace
 
 
 def _month(date: Column) -> Column:
@@ -61,24 +63,45 @@ FROM known
 
 # ------------------------------------------------------------------ recommendations
 
+#: Scores that one task works out at most, so that it ranks them in memory.
+SCORES_PER_TASK = 2_000_000
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _score_tasks(customers: DataFrame, together: DataFrame) -> int:
+    """Tasks for all scores: a customer has one for each item that goes with theirs."""
+    near = together.groupBy("bought").agg(F.count(F.lit(1)).alias("near"))
+    most = near.agg(F.count(F.lit(1)).alias("items"), F.max("near").alias("near")).first()
+    scores = customers.agg(F.sum(F.least(F.lit(most.items), F.size("items") * F.lit(most.near or 0)))).first()[0]
+    return 1 + (scores or 0) // SCORES_PER_TASK
+
+
 def customer_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` items that each customer hasn't bought and that were most often
     ordered together with what they did buy.
 
     Customers with the same items get the same list, so it is worked out once for
-    each different set of items.
+    each different set of items. All scores of a set are made and ranked in one
+    task, so only the sets are shuffled, not their many scores.
     """
     lines = sales_lines(spark, data_dir)
     orders = lines.groupBy("order_number").agg(F.collect_set("item").alias("items")).where(F.size("items") > 1)
-    together = (orders.select("items", F.explode("items").alias("bought")).select("bought", F.explode("items").alias("item"))
-                .where("bought <> item").groupBy("bought", "item").agg(F.count(F.lit(1)).alias("order_count")))
-    customers = (lines.select(normalized_email().alias("customer_email"), "item").where("customer_email IS NOT NULL")
-                 .groupBy("customer_email").agg(F.array_sort(F.collect_set("item")).alias("items"))
-                 .withColumn("taste", F.md5(F.to_json("items"))))
-    tastes = customers.groupBy("taste").agg(F.first("items").alias("items"))
-    scores = (tastes.select("taste", F.explode("items").alias("bought")).join(together, "bought")
-              .groupBy("taste", "item").agg(F.sum("order_count").alias("score"))
-              .join(tastes.select("taste", F.explode("items").alias("item")), ["taste", "item"], "left_anti"))
+    # Each item is also paired with itself, which marks what a customer has.
+    together = _stored(orders.select("items", F.explode("items").alias("bought")).select("bought", F.explode("items").alias("item"))
+                       .groupBy("bought", "item").agg(F.count(F.lit(1)).alias("order_count")), "ordered-together")
+    customers = _stored(lines.select(normalized_email().alias("customer_email"), "item").where("customer_email IS NOT NULL")
+                        .groupBy("customer_email").agg(F.array_sort(F.collect_set("item")).alias("items"))
+                        .withColumn("taste", F.md5(F.to_json("items"))), "customer-items")
+    tastes = (customers.select("taste", "items").repartition(_score_tasks(customers, together), "taste")
+              .groupBy("taste").agg(F.first("items").alias("items")))
+    scores = (tastes.select("taste", F.explode("items").alias("bought")).join(broadcast_if_small(together), "bought")
+              .groupBy("taste", "item").agg(F.sum("order_count").alias("score"), F.bool_or(F.col("bought") == F.col("item")).alias("has"))
+              .where("NOT has"))
     rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "item"))
     best = (scores.withColumn("item_rank", rank).where(F.col("item_rank") <= k)
             .groupBy("taste").agg(F.collect_list(F.struct("item_rank", "item", "score")).alias("best")))

@@ -1,5 +1,7 @@
 """Planning reports and the star schema against their SQL, and the forecast against its error."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,21 @@ def test_matches_reference_sql(spark, data_root, matches_sql, query, sql, folder
     matches_sql(query(spark, f"{data_root}/{folder}"), sql, f"{data_root}/{folder}")
 
 
+def test_scores_are_ranked_where_they_are_made(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(sales_planning, "SCORES_PER_TASK", 100_000)
+    plan = sales_planning.customer_recommendations(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if re.search(r"taste#\d+, item#", line)]
+
+
+def test_score_tasks_grow_with_the_customers(spark, monkeypatch):
+    monkeypatch.setattr(sales_planning, "SCORES_PER_TASK", 10)
+    together = spark.createDataFrame([(a, b) for a in "abcd" for b in "abcd"], "bought string, item string")
+    customers = spark.createDataFrame([(["a", "b"],)] * 25, "items array<string>")
+    assert sales_planning._score_tasks(customers, together) == 11
+    assert sales_planning._score_tasks(customers.limit(0), together.limit(0)) == 1
+
+
 def test_forecast_beats_repeating_the_last_month(spark, sf_dir, duckdb_rows):
     rows = sales_planning.item_demand_forecast(spark, sf_dir).collect()
     sold = {(item, month): n for item, month, n in duckdb_rows("""
