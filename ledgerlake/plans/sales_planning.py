customer_recommendations: add up scores by numbers, not texts

Symptom: Working out recommendations took far more CPU than reading and grouping the sales lines.
Evidence: One stage took 163 of the run's CPU seconds at 2,000,000 lines. It added up some 300 million rows in hash tables keyed by a digest and an item name, with up to 2,000,000 entries a task.
Fix: Sets of items go by two 64-bit hashes and items by their place in the order of names, so the keys are three numbers. A task works out 500,000 scores at most, so its table stays small.
Effect: at 1 GB of input CPU 2873 -> 1317 s, shuffle 1.13 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 772 -> 276 MB; at 6 GB of input CPU 13302 -> 5876 s, shuffle 6.78 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.19 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 640 -> 280 MB; with hot keys, at 1 GB of input CPU 2225 -> 1653 s, shuffle 1.07 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.36 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 639 -> 272 MB.

@@ -63,8 +63,10 @@ FROM known
 
 # ------------------------------------------------------------------ recommendations
 
-#: Scores that one task works out at most, so that it ranks them in memory.
-SCORES_PER_TASK = 2_000_000
+#: Scores that one task works out at most, so that the table it adds them up in stays small.
+SCORES_PER_TASK = 500_000
+#: Two 64-bit hashes of a customer's set of items, which stand for the set.
+TASTE = ["taste_1", "taste_2"]
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -87,7 +89,9 @@ def customer_recommendations(spark: SparkSession, data_dir: str, k: int = 5) ->
 
     Customers with the same items get the same list, so it is worked out once for
     each different set of items. All scores of a set are made and ranked in one
-    task, so only the sets are shuffled, not their many scores.
+    task, so only the sets are shuffled, not their many scores. These are added up
+    by numbers instead of texts: an item goes by its place in the order of names,
+    which also settles ties.
     """
     lines = sales_lines(spark, data_dir)
     orders = lines.groupBy("order_number").agg(F.collect_set("item").alias("items")).where(F.size("items") > 1)
@@ -96,16 +100,22 @@ def customer_recommendations(spark: SparkSession, data_dir: str, k: int = 5) ->
                        .groupBy("bought", "item").agg(F.count(F.lit(1)).alias("order_count")), "ordered-together")
     customers = _stored(lines.select(normalized_email().alias("customer_email"), "item").where("customer_email IS NOT NULL")
                         .groupBy("customer_email").agg(F.array_sort(F.collect_set("item")).alias("items"))
-                        .withColumn("taste", F.md5(F.to_json("items"))), "customer-items")
-    tastes = (customers.select("taste", "items").repartition(_score_tasks(customers, together), "taste")
-              .groupBy("taste").agg(F.first("items").alias("items")))
-    scores = (tastes.select("taste", F.explode("items").alias("bought")).join(broadcast_if_small(together), "bought")
-              .groupBy("taste", "item").agg(F.sum("order_count").alias("score"), F.bool_or(F.col("bought") == F.col("item")).alias("has"))
+                        .select("*", *[F.xxhash64(F.lit(seed), "items").alias(c) for seed, c in enumerate(TASTE, 1)]), "customer-items")
+    places = _stored(together.select("item").distinct().orderBy("item")
+                     .select("item", F.monotonically_increasing_id().alias("place")), "item-places")
+    bought = places.withColumnsRenamed({"item": "bought", "place": "bought_place"})
+    near = _stored(together.join(places, "item").join(bought, "bought").select("bought_place", "place", "order_count"),
+                   "ordered-together-places")
+    tastes = (customers.select(*TASTE, "items").repartition(_score_tasks(customers, together), *TASTE)
+              .groupBy(*TASTE).agg(F.first("items").alias("items")))
+    scores = (tastes.select(*TASTE, F.explode("items").alias("bought")).join(broadcast_if_small(bought), "bought")
+              .join(broadcast_if_small(near), "bought_place").groupBy(*TASTE, "place")
+              .agg(F.sum("order_count").alias("score"), F.bool_or(F.col("bought_place") == F.col("place")).alias("has"))
               .where("NOT has"))
-    rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "item"))
-    best = (scores.withColumn("item_rank", rank).where(F.col("item_rank") <= k)
-            .groupBy("taste").agg(F.collect_list(F.struct("item_rank", "item", "score")).alias("best")))
-    return customers.join(best, "taste").select("customer_email", F.inline("best"))
+    rank = F.row_number().over(Window.partitionBy(*TASTE).orderBy(F.desc("score"), "place"))
+    best = (scores.withColumn("item_rank", rank).where(F.col("item_rank") <= k).join(broadcast_if_small(places), "place")
+            .groupBy(*TASTE).agg(F.collect_list(F.struct("item_rank", "item", "score")).alias("best")))
+    return customers.join(best, TASTE).select("customer_email", F.inline("best"))
 
 
 CUSTOMER_RECOMMENDATIONS_SQL = """

@@ -22,7 +22,26 @@ def test_scores_are_ranked_where_they_are_made(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(sales_planning, "SCORES_PER_TASK", 100_000)
     plan = sales_planning.customer_recommendations(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert dealt and not [line for line in dealt if re.search(r"taste#\d+, item#", line)]
+    assert dealt and not [line for line in dealt if re.search(r"taste_2#\d+L, (place|item)#", line)]
+
+
+def test_scores_are_added_up_by_numbers(spark, sf_dir):
+    plan = sales_planning.customer_recommendations(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[([^]]*)\], functions=\[sum\(order_count", plan)
+    assert keys and all(re.fullmatch(r"\w+#\d+L", key) for key in keys[0].split(", "))
+
+
+def test_ties_go_by_name_and_repeats_change_nothing(spark, small_dir, tmp_path):
+    # Made-up sales lines. "a", "b" and "ä" tie for the empty email; nobody known placed order 3, and order 4 has a single item.
+    rows = [("1", " Ann@x ", "a"), ("1", "ann@x", "b"), ("2", "bo@x", "a"), ("2", "bo@x", "ä"), ("2", "bo@x", "ä"), ("2", "bo@x", "Z"),
+            ("3", None, "b"), ("3", None, "Z"), ("4", "cy@x", "alone"), ("5", "", "Z")]
+    lines = spark.createDataFrame(rows, "order_number string, email string, item string")
+    missing = [f for f in spark.read.parquet(f"{small_dir}/order_lines.parquet").schema if f.name not in lines.columns]
+    lines = lines.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    lines.union(lines).write.parquet(f"{tmp_path}/order_lines.parquet")
+    found = sales_planning.customer_recommendations(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("", 1, "a", 1), ("", 2, "b", 1), ("", 3, "ä", 1), ("ann@x", 1, "Z", 2), ("ann@x", 2, "ä", 1), ("bo@x", 1, "b", 2)]
 
 
 def test_score_tasks_grow_with_the_customers(spark, monkeypatch):
